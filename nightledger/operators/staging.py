@@ -108,16 +108,17 @@ TERMINAL_COLUMNS = list(TERMINAL_WIDTHS)
 
 
 def unique_key_rows(rows: DataFrame, group_cols: list[str], key: str) -> DataFrame:
-    """Distinct rows grouped by ``group_cols`` and ``key`` with the number of distinct versions.
+    """One aggregate per ``group_cols`` and ``key``: whether the key holds one distinct row, and that row.
 
-    Returns the grouping columns, ``_n`` (distinct rows sharing the key) and
-    ``_row`` (one of them). Both steps aggregate partially before the shuffle,
-    so a hot key costs one row per map task, not one task for all its rows.
+    Returns the grouping columns, ``_n`` (1 when every row of the key is the
+    same, else 2) and ``_row`` (the smallest row). The smallest and largest
+    rows differ exactly when two distinct rows share the key; both aggregate
+    partially before the shuffle, so a hot key costs one row per map task.
     """
-    distinct = rows.distinct()
-    return distinct.groupBy(*group_cols, key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.any_value(F.struct(*[F.col(c) for c in distinct.columns])).alias("_row"))
+    row = F.struct(*[F.col(c) for c in rows.columns])
+    grouped = rows.groupBy(*group_cols, key).agg(F.min(row).alias("_row"), F.max(row).alias("_max"))
+    return grouped.select(*group_cols, key, F.when(F.col("_row").eqNullSafe(F.col("_max")), F.lit(1))
+                          .otherwise(F.lit(2)).alias("_n"), "_row")
 
 
 def _terminal_rows(raw: DataFrame) -> DataFrame:
