@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.operators import fraud
-from nightledger.plans.defaults import LOAD_DAY, REPORT_DAY
+from nightledger.operators import fraud, history
+from nightledger.plans.defaults import FIRST_DAY, LOAD_DAY, REPORT_DAY, STAGE_DAY
 from nightledger.plans.replay import WarehouseReplay
 from nightledger.schemas import CONTRACT_RULE, PASSPORT_RULE
 
@@ -142,3 +142,35 @@ def orphan_references(spark: SparkSession, source_dir: str, day: dt.date = LOAD_
     return (orphans("transaction_card", fact, "card_num", cards, "card_num")
             .unionByName(orphans("card_account", cards, "account_num", accounts, "account_num"))
             .unionByName(orphans("account_client", accounts, "client", clients, "client_id")))
+
+
+def _history(spark: SparkSession, source_dir: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    wh = WarehouseReplay(spark, source_dir)
+    segments = history.profile_segments(wh.dimension_versions("cards", last_day),
+                                        wh.dimension_versions("accounts", last_day),
+                                        wh.dimension_versions("clients", last_day))
+    listed = (wh.fact_blacklist(last_day).where(F.col("passport_num").isNotNull())
+              .groupBy("passport_num").agg(F.min(F.greatest("entry_dt", "load_dt")).alias("first_listed")))
+    return history.report_history(wh.fact_transactions(last_day), segments, listed, first_day, last_day)
+
+
+def fraud_report_history(spark: SparkSession, source_dir: str, first_day: dt.date = FIRST_DAY,
+                         last_day: dt.date = REPORT_DAY) -> DataFrame:
+    """The report of every day from ``first_day`` to ``last_day``, each as that day's run wrote it."""
+    return _history(spark, source_dir, first_day, last_day)
+
+
+def fraud_summary_by_day(spark: SparkSession, source_dir: str, first_day: dt.date = FIRST_DAY,
+                         last_day: dt.date = REPORT_DAY) -> DataFrame:
+    """Report rows per report date and event type over the report history."""
+    rows = _history(spark, source_dir, first_day, last_day)
+    return rows.groupBy("report_dt", "event_type").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("passport").alias("n_passports"),
+        F.count_if(F.col("fio").isNull()).alias("n_null_fio"),
+        F.count_if(F.col("passport").isNull()).alias("n_null_passport"))
+
+
+def new_fraud_findings(spark: SparkSession, source_dir: str, day: dt.date = STAGE_DAY) -> DataFrame:
+    """Findings of ``day`` that the previous day's report did not already hold (multiset difference)."""
+    previous = day - dt.timedelta(days=1)
+    return history.multiset_difference(_history(spark, source_dir, previous, day), day, previous)
