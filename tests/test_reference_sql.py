@@ -1,0 +1,46 @@
+"""Spark queries against the reference SQL run by DuckDB over the same tables."""
+
+import duckdb
+import pytest
+
+from nightledger.plans import activity, loads, reference_sql, staging
+from nightledger.plans import fraud as fraud_plans
+from nightledger.sources.tables import FEED_TABLES
+from tests.conftest import multiset
+
+CASES = [
+    (loads.load_fact_transactions, reference_sql.LOAD_FACT_TRANSACTIONS_SQL),
+    (staging.quarantine_transaction_lines, reference_sql.QUARANTINE_TRANSACTION_LINES_SQL),
+    (staging.file_quality_scorecard, reference_sql.FILE_QUALITY_SCORECARD_SQL),
+    (activity.card_daily_activity, reference_sql.CARD_DAILY_ACTIVITY_SQL),
+    (activity.terminal_daily_activity, reference_sql.TERMINAL_DAILY_ACTIVITY_SQL),
+    (activity.daily_volume_by_oper_type, reference_sql.DAILY_VOLUME_BY_OPER_TYPE_SQL),
+    (activity.late_transaction_profile, reference_sql.LATE_TRANSACTION_PROFILE_SQL),
+    (activity.resent_id_conflicts, reference_sql.RESENT_ID_CONFLICTS_SQL),
+    (activity.duplicate_lines_per_file, reference_sql.DUPLICATE_LINES_PER_FILE_SQL),
+    (activity.top_cards_by_amount, reference_sql.TOP_CARDS_BY_AMOUNT_SQL),
+    (activity.card_concentration, reference_sql.CARD_CONCENTRATION_SQL),
+    (staging.discover_daily_batches, reference_sql.DISCOVER_DAILY_BATCHES_SQL),
+    (loads.load_fact_blacklist, reference_sql.LOAD_FACT_BLACKLIST_SQL),
+    (fraud_plans.blacklist_as_of, reference_sql.BLACKLIST_AS_OF_SQL),
+    (loads.backdated_blacklist_entries, reference_sql.BACKDATED_BLACKLIST_ENTRIES_SQL),
+]
+
+
+def normal(v):
+    return round(v, 9) if isinstance(v, float) else v
+
+
+@pytest.fixture(scope="module", params=["sf001", "odd_dir"])
+def source(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_query_matches_reference_sql(spark, source, query, sql):
+    con = duckdb.connect()
+    for t in FEED_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}/{t}.parquet')")
+    want = [tuple(normal(v) for v in r) for r in con.execute(sql).fetchall()]
+    got = [tuple(normal(v) for v in r) for r in query(spark, source).collect()]
+    assert multiset(got) == multiset(want)
