@@ -52,8 +52,13 @@ def check_transaction_lines(raw: DataFrame) -> DataFrame:
 
 
 def valid_transaction_lines(checked: DataFrame) -> DataFrame:
-    """Typed rows of the valid lines: text as given, blanks as NULL, card numbers right-trimmed."""
-    return checked.where(F.col("failed_column").isNull()).select(
+    """Typed rows of the valid lines: text as given, blanks as NULL, card numbers right-trimmed.
+
+    Valid rows are kept by exploding a zero- or one-element array rather
+    than by a filter: a filter would be pushed below the parsing projection
+    and parse every field twice.
+    """
+    row = F.struct(
         blank_to_null(F.col("trans_id")).alias("trans_id"),
         F.col("op_time").alias("trans_date"),
         F.col("op_amt").alias("amt"),
@@ -64,6 +69,8 @@ def valid_transaction_lines(checked: DataFrame) -> DataFrame:
         F.col("file_name"),
         F.col("file_dt"),
     )
+    kept = F.array_compact(F.array(F.when(F.col("failed_column").isNull(), row)))
+    return checked.select(F.explode(kept).alias("_line")).select("_line.*")
 
 
 def quarantined_transaction_lines(checked: DataFrame) -> DataFrame:
