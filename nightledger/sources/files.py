@@ -46,6 +46,10 @@ class FileFeeds:
         return xlsx.read_sheet(self.spark, f"{self.incoming}/{feed_name('blacklist', day)}", "blacklist",
                                BLACKLIST_SHEET)
 
+    def extract_date(self, name: str, day: dt.date) -> dt.date:
+        """Extracts are taken at run time, so a new one is in force every day."""
+        return day
+
     def extract(self, name: str, day: dt.date) -> DataFrame:
         table, columns = self.tables[name]
         rows = jdbc.read_snapshot(self.spark, self.url, table, columns, properties=self.properties)
