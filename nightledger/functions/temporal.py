@@ -15,15 +15,10 @@ OPERATION_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([
 RUN_CLOCK = dt.time(1, 17, 0)
 
 
-def _date_time(y: Column, m: Column, d: Column, hh: Column, mm: Column, ss: Column) -> Column:
-    return F.try_make_timestamp_ntz(*[c.try_cast("int") for c in (y, m, d, hh, mm, ss)])
-
-
 def report_token_date(token: Column) -> Column:
     """A ``DDMMYYYY`` token as a date; NULL unless it is a real calendar date."""
-    zero = F.lit("0")
-    parsed = _date_time(F.substring(token, 5, 4), F.substring(token, 3, 2), F.substring(token, 1, 2), zero, zero, zero)
-    return F.when(token.rlike(r"^[0-9]{8}$"), parsed.cast("date"))
+    iso = F.concat(F.substring(token, 5, 4), F.lit("-"), F.substring(token, 3, 2), F.lit("-"), F.substring(token, 1, 2))
+    return F.when(token.rlike(r"^[0-9]{8}$"), iso.try_cast("date"))
 
 
 def token_of(day: dt.date) -> str:
@@ -34,19 +29,11 @@ def token_of(day: dt.date) -> str:
 def operation_time(text: Column) -> Column:
     """Parse an operation time; NULL when blank, malformed or not a real time.
 
-    One pattern match checks the layout; the fields are cut out with
-    ``substring_index`` and ``try_make_timestamp_ntz`` rejects impossible
-    dates and times (second 60 included).
+    One pattern match fixes the layout; Spark's string-to-timestamp cast then
+    reads one- or two-digit fields in a single pass and rejects impossible
+    dates and times (day 32, 29 February of a common year, second 60).
     """
-    day, clock = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
-
-    def nth(s: Column, sep: str, i: int) -> Column:
-        return F.substring_index(F.substring_index(s, sep, i), sep, -1)
-
-    second = nth(clock, ":", 3)
-    parsed = _date_time(nth(day, "-", 1), nth(day, "-", 2), nth(day, "-", 3),
-                        nth(clock, ":", 1), nth(clock, ":", 2), second)
-    return F.when(text.rlike(OPERATION_TIME_PATTERN) & (second.try_cast("int") < 60), parsed)
+    return F.when(text.rlike(OPERATION_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def midnight(day: Column) -> Column:
