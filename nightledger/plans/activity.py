@@ -35,12 +35,18 @@ def card_daily_activity(spark: SparkSession, source_dir: str, day: dt.date = LOA
 
 
 def terminal_daily_activity(spark: SparkSession, source_dir: str, day: dt.date = LOAD_DAY) -> DataFrame:
-    """Per terminal and operation date: operations, distinct cards, rejects and amount."""
+    """Per terminal and operation date: operations, distinct cards, rejects and amount.
+
+    Two grouped aggregates (per card first) give the distinct card count
+    without expanding every row for a distinct aggregate.
+    """
     fact = WarehouseReplay(spark, source_dir).fact_transactions(day)
-    return fact.groupBy("terminal", op_date()).agg(
-        F.count(F.lit(1)).alias("n_tx"), F.count_distinct("card_num").alias("n_cards"),
-        F.count_if(is_reject(F.col("oper_result"))).alias("n_reject"),
-        F.sum("amt").cast(DEC18).alias("amt_total"))
+    per_card = fact.groupBy("terminal", op_date(), "card_num").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(is_reject(F.col("oper_result"))).alias("_r"),
+        F.sum("amt").alias("_a"))
+    return per_card.groupBy("terminal", "op_date").agg(
+        F.sum("_n").alias("n_tx"), F.count("card_num").alias("n_cards"), F.sum("_r").alias("n_reject"),
+        F.sum("_a").cast(DEC18).alias("amt_total"))
 
 
 def reject_rate_by_city(spark: SparkSession, source_dir: str, day: dt.date = LOAD_DAY) -> DataFrame:
