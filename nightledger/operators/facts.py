@@ -38,10 +38,23 @@ def transaction_fact(valid: DataFrame, through: dt.date | None = None) -> DataFr
     return first_file_lines(lines).select(*FACT_COLUMNS, F.col("file_dt").alias("load_dt"))
 
 
-def unseen_lines(batch: DataFrame, fact: DataFrame) -> DataFrame:
-    """Lines of a batch whose trans_id the fact has not loaded (anti join; NULL ids never load)."""
+def unseen_lines(batch: DataFrame, fact: DataFrame, null_aware: bool = False) -> DataFrame:
+    """Lines of a batch whose trans_id the fact has not loaded.
+
+    By default a plain anti join. With ``null_aware`` the result follows SQL
+    ``NOT IN``: a NULL id on either side makes the comparison unknown, so NULL
+    batch ids never pass and a NULL id in the fact lets nothing pass. The
+    loads validate ids first, so both forms agree there.
+    """
+    ids = fact.select("trans_id")
+    if not null_aware:
+        return batch.join(ids, "trans_id", "left_anti")
+    fact_has_null = ids.where(F.col("trans_id").isNull()).limit(1).select(F.lit(1).alias("_blocked"))
     return (batch.where(F.col("trans_id").isNotNull())
-            .join(fact.select("trans_id"), "trans_id", "left_anti"))
+            .join(ids, "trans_id", "left_anti")
+            .withColumn("_blocked", F.lit(1))
+            .join(F.broadcast(fact_has_null), "_blocked", "left_anti")
+            .drop("_blocked"))
 
 
 def blacklist_fact(staged: DataFrame, through: dt.date | None = None) -> DataFrame:
