@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Expected results of several queries, stated as SQL (DuckDB dialect).
 
 Each constant reads the landed tables under their own names; the tests run
 it with DuckDB and compare its rows with the Spark query's.
