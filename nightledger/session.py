@@ -20,13 +20,34 @@ SESSION_DEFAULTS = {
 }
 
 
+# Sizing for large clusters (hundreds of executors, tens of terabytes of feeds). Many shuffle
+# partitions that adaptive execution coalesces to ~256 MB, scan splits of 256 MB, skew splitting of
+# partitions five times the median and above 256 MB, and broadcasts only below a 64 MB measured size;
+# joins of a hot card or id are split instead of landing in one task.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(app_name: str = "nightledger", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults applied."""
+                  conf: dict[str, str] | None = None, profile: str = "default") -> SparkSession:
+    """Create (or reuse) a session with the library's defaults applied.
+
+    ``profile="cluster"`` adds :data:`CLUSTER_SETTINGS`; ``conf`` overrides both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_DEFAULTS, **(conf or {})}.items():
+    extra = CLUSTER_SETTINGS if profile == "cluster" else {}
+    for key, value in {**SESSION_DEFAULTS, **extra, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
