@@ -56,10 +56,18 @@ def enrich(fact: DataFrame, profiles: DataFrame) -> DataFrame:
     return fact.join(profiles, "card_num", "left")
 
 
-def passport_rule(day: dt.date) -> Column:
-    """True when the client's passport expired before ``day`` or was listed by it."""
-    expired = F.col("passport_valid_to") < F.lit(day)
-    return F.coalesce(expired, F.lit(False)) | F.col("first_listed").isNotNull()
+def _day(day: dt.date | Column) -> Column:
+    return day if isinstance(day, Column) else F.lit(day)
+
+
+def passport_rule(day: dt.date | Column) -> Column:
+    """True when the client's passport expired before ``day`` or was listed by it.
+
+    ``day`` may be a column (each row judged as of its own day); ``first_listed``
+    must then hold the first listing date, compared with that day.
+    """
+    expired = F.coalesce(F.col("passport_valid_to") < _day(day), F.lit(False))
+    return expired | F.coalesce(F.col("first_listed") <= _day(day), F.lit(False))
 
 
 def contract_rule() -> Column:
@@ -67,7 +75,7 @@ def contract_rule() -> Column:
     return F.coalesce(F.col("trans_date") > midnight(F.col("valid_to")), F.lit(False))
 
 
-def rule_codes(day: dt.date) -> Column:
+def rule_codes(day: dt.date | Column) -> Column:
     """Event types a row breaks, as an array: both rules give two report rows."""
     return F.array_compact(F.array(F.when(passport_rule(day), F.lit(PASSPORT_RULE)),
                                    F.when(contract_rule(), F.lit(CONTRACT_RULE))))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions import full_name, midnight
+from nightledger.operators import fraud
 from nightledger.schemas import CONTRACT_RULE, PASSPORT_RULE
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -96,6 +97,20 @@ def report_history(fact: DataFrame, segments: DataFrame, first_listed: DataFrame
         F.explode(F.sequence(F.col("_span.d0"), F.col("_span.d1"))).alias("report_dt"))
 
 
+def judge_as_of_load(rows: DataFrame, segments: DataFrame, first_listed: DataFrame) -> DataFrame:
+    """Each row (with ``load_dt``) with the rule codes it breaks as of its own load date.
+
+    An as-of join: the row meets its card's profile segment holding on that
+    day; rows whose card has no account that day break no rule.
+    """
+    lp = first_listed.select(F.col("passport_num").alias("_lp"), "first_listed")
+    seg = segments.join(lp, F.col("passport_num") == F.col("_lp"), "left").drop("_lp")
+    seg = seg.withColumnRenamed("card_num", "_seg_card")
+    joined = rows.join(seg, (F.col("card_num") == F.col("_seg_card")) & (F.col("seg_from") <= F.col("load_dt"))
+                       & (F.col("load_dt") < F.col("seg_until")))
+    return joined.withColumn("_codes", fraud.rule_codes(F.col("load_dt")))
+
+
 def multiset_difference(report: DataFrame, day: dt.date, previous: dt.date) -> DataFrame:
     """Rows of ``day`` not already in ``previous``: k copies minus j copies, never negative."""
     keys = ["event_dt", "passport", "fio", "phone", "event_type"]

@@ -146,11 +146,7 @@ def orphan_references(spark: SparkSession, source_dir: str, day: dt.date = LOAD_
 
 def _history(spark: SparkSession, source_dir: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
     wh = WarehouseReplay(spark, source_dir)
-    segments = history.profile_segments(wh.dimension_versions("cards", last_day),
-                                        wh.dimension_versions("accounts", last_day),
-                                        wh.dimension_versions("clients", last_day))
-    listed = (wh.fact_blacklist(last_day).where(F.col("passport_num").isNotNull())
-              .groupBy("passport_num").agg(F.min(F.greatest("entry_dt", "load_dt")).alias("first_listed")))
+    segments, listed = wh.judging_inputs(last_day)
     return history.report_history(wh.fact_transactions(last_day), segments, listed, first_day, last_day)
 
 

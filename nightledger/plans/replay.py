@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions import midnight, run_time
 from nightledger.operators import dimensions as dims
-from nightledger.operators import facts, fraud, staging
+from nightledger.operators import facts, fraud, history, staging
 from nightledger.sources.tables import read_table
 
 DIMENSIONS = {"terminals": dims.TERMINALS, "cards": dims.CARDS, "accounts": dims.ACCOUNTS,
@@ -94,6 +94,15 @@ class WarehouseReplay:
                                    self.dimension("clients", day))
         return fraud.with_listing(base, fraud.listed_passports(self.fact_blacklist(day), day))
 
+    def judging_inputs(self, last_day: dt.date) -> tuple[DataFrame, DataFrame]:
+        """Card profile segments and first listing dates known through ``last_day``."""
+        segments = history.profile_segments(self.dimension_versions("cards", last_day),
+                                            self.dimension_versions("accounts", last_day),
+                                            self.dimension_versions("clients", last_day))
+        listed = (self.fact_blacklist(last_day).where(F.col("passport_num").isNotNull())
+                  .groupBy("passport_num").agg(F.min("entry_dt").alias("first_listed")))
+        return segments, listed
+
     def enriched(self, day: dt.date) -> DataFrame:
         return fraud.enrich(self.fact_transactions(day), self.profiles(day))
 

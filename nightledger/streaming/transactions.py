@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from nightledger.operators import facts, fraud, staging
+from nightledger.operators import facts, history, staging
 from nightledger.plans.warehouse import FACT_TX_SCHEMA
 from nightledger.schemas import RAW_TRANSACTION_COLUMNS
 from nightledger.streaming.storage import overwrite_partitions, read_or_empty
@@ -66,20 +66,22 @@ def load_transactions_stream(spark: SparkSession, landing_dir: str, fact_dir: st
     return writer.start()
 
 
-def alert_writer(alerts_dir: str, profiles_as_of: Callable[[dt.date], DataFrame]) -> Hook:
+def alert_writer(alerts_dir: str, judging_inputs: Callable[[dt.date], tuple[DataFrame, DataFrame]]) -> Hook:
     """A load hook judging newly loaded lines with the dimensions as of their file date.
 
-    ``profiles_as_of(day)`` returns card profiles with ``first_listed``
-    (see :func:`nightledger.operators.fraud.with_listing`). Alerts of a file
-    date replace that date's partition, so replays deliver each alert once.
+    ``judging_inputs(last_day)`` returns the card profile segments and the
+    first listing date per passport known through ``last_day``
+    (:func:`nightledger.operators.history.profile_segments`). All files of a
+    micro-batch are judged in one pass, each line as of its own file date;
+    alerts of a file date replace that date's partition, so replays deliver
+    each alert once.
     """
     def write(loaded: DataFrame, dates: list[dt.date]) -> None:
-        for day in dates:
-            rows = fraud.enrich(loaded.where(F.col("load_dt") == F.lit(day)), profiles_as_of(day))
-            alerts = rows.select("trans_id", "card_num", F.col("trans_date").alias("event_dt"),
-                                 F.explode(fraud.rule_codes(day)).alias("event_type"),
-                                 F.lit(day).alias("alert_dt"))
-            overwrite_partitions(alerts, alerts_dir, "alert_dt")
+        segments, listed = judging_inputs(max(dates))
+        judged = history.judge_as_of_load(loaded, segments, listed)
+        alerts = judged.select("trans_id", "card_num", F.col("trans_date").alias("event_dt"),
+                               F.explode("_codes").alias("event_type"), F.col("load_dt").alias("alert_dt"))
+        overwrite_partitions(alerts, alerts_dir, "alert_dt")
     return write
 
 
