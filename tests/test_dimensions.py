@@ -68,3 +68,15 @@ def test_change_set(spark):
     got = {r.account_num: (r.status, r.changed_columns) for r in dims.change_set(dims.ACCOUNTS, dim, snap).collect()}
     assert got == {"A1": ("same", []), "A2": ("changed", ["client", "valid_to"]), "A3": ("gone", []),
                    "A4": ("new", [])}
+
+
+def test_attribute_changes_between_consecutive_appearances(spark):
+    rows = [("T1", "POS", "City", "A", dt.date(2025, 5, 1)), ("T1", "POS", "City", None, dt.date(2025, 5, 2)),
+            ("T1", "ATM", "Town", None, dt.date(2025, 5, 5)), ("T2", "POS", None, "B", dt.date(2025, 5, 2)),
+            ("T2", "POS", None, "B", dt.date(2025, 5, 3))]
+    staged = spark.createDataFrame(rows, "terminal_id string, terminal_type string, terminal_city string, "
+                                         "terminal_address string, version_dt date")
+    got = sorted(tuple(r) for r in dims.attribute_changes(dims.TERMINALS, staged, "version_dt").collect())
+    assert got == [("T1", dt.date(2025, 5, 2), "terminal_address", "A", None),
+                   ("T1", dt.date(2025, 5, 5), "terminal_city", "City", "Town"),
+                   ("T1", dt.date(2025, 5, 5), "terminal_type", "POS", "ATM")]

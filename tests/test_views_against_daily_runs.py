@@ -121,3 +121,24 @@ def test_approx_quantiles_and_heavy_hitters(spark, sf001):
     got = {r.card_num: r.approx_lines for r in approx.approx_heavy_hitter_cards(spark, sf001).collect()}
     assert {c for c, k in cards.items() if k > 0.01 * n} <= set(got)
     assert all(cards[c] >= 0.009 * n and abs(cards[c] - k) <= 0.001 * n for c, k in got.items())
+
+
+def test_monthly_spend_and_city_views(spark, sf001, oracle):
+    got = activity.client_monthly_spend(spark, sf001, DAY).collect()
+    want = oracle.rows(f"""SELECT client_id, CAST(date_trunc('month', trans_date) AS DATE), count(*),
+                                  count(*) FILTER (WHERE upper(trim(oper_result)) = 'REJECT'), sum(amt)
+                           FROM ({ENRICHED}) WHERE client_id IS NOT NULL AND trans_date IS NOT NULL GROUP BY ALL""")
+    assert multiset(got) == multiset(want)
+    got = [(r.terminal_city, r.oper_type, r.n_tx, r.n_reject, round(r.reject_rate, 9))
+           for r in activity.reject_rate_by_city(spark, sf001, DAY).collect()]
+    want = [(c, o, n, k, round(k / n, 9)) for c, o, n, k in oracle.rows("""
+        SELECT tm.terminal_city, t.oper_type, count(*), count(*) FILTER (WHERE upper(trim(t.oper_result)) = 'REJECT')
+        FROM fact_transactions t LEFT JOIN dim_terminals tm ON tm.terminal_id = t.terminal GROUP BY ALL""")]
+    assert multiset(got) == multiset(want)
+    got = fraud.fraud_by_terminal_city(spark, sf001, DAY).collect()
+    want = oracle.rows(f"""
+        SELECT tm.terminal_city, e.event_type, count(*), sum(e.amt) FROM (
+          SELECT terminal, amt, '1' AS event_type FROM ({ENRICHED}) WHERE r1
+          UNION ALL SELECT terminal, amt, '2' FROM ({ENRICHED}) WHERE r2) e
+        LEFT JOIN dim_terminals tm ON tm.terminal_id = e.terminal GROUP BY ALL""")
+    assert multiset(got) == multiset(want)
