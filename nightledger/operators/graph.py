@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.session import shared_dir
+
 
 def _normalized(edges: DataFrame) -> DataFrame:
     return (edges.where(F.col("a") != F.col("b"))
@@ -47,6 +49,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     Returns ``node`` and ``component``. Requires a checkpoint folder on the
     session (``spark.checkpoint.dir``).
     """
+    shared_dir(edges.sparkSession)
     current = _normalized(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = small_star(large_star(current)).checkpoint()

@@ -23,6 +23,7 @@ from nightledger.operators import fraud
 from nightledger.plans.activity import is_reject
 from nightledger.plans.defaults import REPORT_DAY
 from nightledger.plans.replay import WarehouseReplay
+from nightledger.session import shared_dir
 
 HOLDOUT_FROM = dt.date(2025, 5, 22)
 FEATURES = ["amt_value", "hour", "rejected", "is_payment", "is_withdraw", "is_deposit", "lag_days",
@@ -73,6 +74,7 @@ def train_and_score(features: DataFrame, holdout_from: dt.date) -> DataFrame:
     The features are checkpointed once (to the shared folder), so the scaler,
     the regression's passes and the scoring do not recompute the joins.
     """
+    shared_dir(features.sparkSession)
     features = features.checkpoint()
     train = features.where(F.col("load_dt") < F.lit(holdout_from))
     test = features.where(F.col("load_dt") >= F.lit(holdout_from))

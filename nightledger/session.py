@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,13 +58,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
     ``SparkContext.setCheckpointDir``). Jobs that cut lineage or keep state
-    write below it, never to a machine-local temporary folder.
+    write below it. Only a local-mode session without one gets a temporary
+    folder; on a cluster the setting is required.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
         if found:
             spark.sparkContext.setCheckpointDir(found)
+    if not found and spark.sparkContext.master.startswith("local"):
+        # a single-machine session: every task runs here, so a local folder is shared by all of them
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="nightledger-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "
