@@ -20,14 +20,14 @@ def first_file_lines(valid: DataFrame) -> DataFrame:
     partial aggregate of the earliest file date per id, joined back on the id.
     Unlike a window per id, the join lets adaptive execution split an id that
     holds a large share of the lines. The per-id side grows with the data, so
-    it is never broadcast: it is the build side of a shuffled hash join
-    (one row per id, so no hot build key).
+    it is never broadcast, and it is joined by sort-merge, which spills,
+    rather than by an in-memory hash table per partition.
     """
     lines = valid.where(F.col("trans_id").isNotNull() & F.col("file_dt").isNotNull())
     firsts = lines.groupBy("trans_id").agg(F.min("file_dt").alias("_first_dt"))
     # ``<=`` equals ``==`` here (the minimum is never larger) but keeps the
     # join keyed on the id alone, so the aggregate's partitioning is reused.
-    return (lines.join(firsts.hint("shuffle_hash"), "trans_id")
+    return (lines.join(firsts.hint("merge"), "trans_id")
             .where(F.col("file_dt") <= F.col("_first_dt"))
             .drop("_first_dt"))
 
