@@ -160,3 +160,38 @@ SELECT passport_num, entry_dt, min(sheet_dt) AS first_seen,
             ELSE 'listed_late' END AS reason
 FROM staged_bl GROUP BY passport_num, entry_dt
 HAVING NOT coalesce(bool_or(sheet_dt = entry_dt), false)"""
+
+
+def _width_audit_sql() -> str:
+    from nightledger.schemas import RAW_WIDTHS
+    parts = []
+    for table, limits in RAW_WIDTHS.items():
+        for column, limit in limits.items():
+            parts.append(f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {limit} AS max_width,
+       count(*) FILTER (WHERE length(rtrim({column})) > {limit}) AS n_values,
+       max(length(rtrim({column}))) FILTER (WHERE length(rtrim({column})) > {limit}) AS longest
+FROM {table}""")
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE n_values > 0"
+
+
+CHECK_COLUMN_WIDTHS_SQL = _width_audit_sql()
+
+CHECK_EXTRACT_KEYS_SQL = """
+WITH clients AS (
+  SELECT extract_dt, CASE WHEN rtrim(client_id) = '' THEN NULL ELSE client_id END AS k,
+         row(client_id, last_name, first_name, patronymic, date_of_birth, passport_num, passport_valid_to, phone,
+             create_dt, update_dt) AS r FROM client_extracts),
+accounts AS (
+  SELECT extract_dt, CASE WHEN rtrim(account) = '' THEN NULL ELSE account END AS k,
+         row(account, valid_to, client, create_dt, update_dt) AS r FROM account_extracts),
+cards AS (
+  SELECT extract_dt, rtrim(CASE WHEN rtrim(card_num) = '' THEN NULL ELSE card_num END) AS k,
+         row(rtrim(card_num), account, create_dt, update_dt) AS r FROM card_extracts)
+SELECT 'clients' AS "table", extract_dt, k AS key_value, CASE WHEN k IS NULL THEN 'null' ELSE 'conflict' END AS problem,
+       count(*) AS n_rows FROM clients GROUP BY extract_dt, k HAVING k IS NULL OR count(DISTINCT r) > 1
+UNION ALL
+SELECT 'accounts', extract_dt, k, CASE WHEN k IS NULL THEN 'null' ELSE 'conflict' END, count(*)
+FROM accounts GROUP BY extract_dt, k HAVING k IS NULL OR count(DISTINCT r) > 1
+UNION ALL
+SELECT 'cards', extract_dt, k, CASE WHEN k IS NULL THEN 'null' ELSE 'conflict' END, count(*)
+FROM cards GROUP BY extract_dt, k HAVING k IS NULL OR count(DISTINCT r) > 1"""
