@@ -195,3 +195,22 @@ FROM accounts GROUP BY extract_dt, k HAVING k IS NULL OR count(DISTINCT r) > 1
 UNION ALL
 SELECT 'cards', extract_dt, k, CASE WHEN k IS NULL THEN 'null' ELSE 'conflict' END, count(*)
 FROM cards GROUP BY extract_dt, k HAVING k IS NULL OR count(DISTINCT r) > 1"""
+
+STAGE_TRANSACTION_FILE_SQL = "WITH " + CHECKED_LINES + """
+SELECT trans_id, trans_date, amt, card_num, oper_type, oper_result, terminal FROM valid
+WHERE file_name = 'transactions_15052025.txt'"""
+
+UNSEEN_TRANSACTION_IDS_SQL = "WITH " + CHECKED_LINES + """
+SELECT trans_id, trans_date, card_num, amt FROM valid
+WHERE file_name = 'transactions_15052025.txt'
+  AND trans_id NOT IN (SELECT trans_id FROM fact WHERE load_dt < DATE '2025-05-15')"""
+
+STAGE_BLACKLIST_SHEET_SQL = "WITH " + STAGED_BLACKLIST + """
+SELECT entry_dt, passport_num FROM staged_bl WHERE sheet_dt = DATE '2025-05-15'"""
+
+PENDING_DAILY_BATCHES_SQL = """
+WITH batches AS (""" + DISCOVER_DAILY_BATCHES_SQL + """),
+walked AS (SELECT report_dt, complete,
+                  sum(CASE WHEN complete THEN 0 ELSE 1 END) OVER (ORDER BY report_dt) AS gaps FROM batches)
+SELECT report_dt, CAST(row_number() OVER (ORDER BY report_dt) AS INTEGER) AS seq
+FROM (SELECT * FROM walked WHERE gaps = 0)"""
