@@ -214,3 +214,16 @@ walked AS (SELECT report_dt, complete,
                   sum(CASE WHEN complete THEN 0 ELSE 1 END) OVER (ORDER BY report_dt) AS gaps FROM batches)
 SELECT report_dt, CAST(row_number() OVER (ORDER BY report_dt) AS INTEGER) AS seq
 FROM (SELECT * FROM walked WHERE gaps = 0)"""
+
+STAGE_TERMINAL_SHEET_SQL = """
+WITH rows AS (
+  SELECT DISTINCT CASE WHEN rtrim(terminal_id) = '' THEN NULL ELSE terminal_id END AS terminal_id,
+         CASE WHEN rtrim(terminal_type) = '' THEN NULL ELSE terminal_type END AS terminal_type,
+         CASE WHEN rtrim(terminal_city) = '' THEN NULL ELSE terminal_city END AS terminal_city,
+         CASE WHEN rtrim(terminal_address) = '' THEN NULL ELSE terminal_address END AS terminal_address
+  FROM terminal_sheets WHERE file_name = 'terminals_15052025.xlsx')
+SELECT * FROM rows
+WHERE terminal_id IS NOT NULL
+  AND terminal_id IN (SELECT terminal_id FROM rows GROUP BY terminal_id HAVING count(*) = 1)
+  AND coalesce(length(rtrim(terminal_id)) <= 25, true) AND coalesce(length(rtrim(terminal_type)) <= 15, true)
+  AND coalesce(length(rtrim(terminal_city)) <= 25, true) AND coalesce(length(rtrim(terminal_address)) <= 50, true)"""
