@@ -5,8 +5,8 @@ text order, so texts share a sketch when they agree in the order of their words,
 that share a sketch are compared by banded alignment of their shingles; those of a similarity of at least 0.8
 are linked, and linked texts form a group.
 
-Similarity is the longest run of shingles that both texts have in the same order, divided by all shingles of
-the two counted once.
+Similarity is the share of the longer text's words that lie in five-word runs which both texts have in the same
+order. A copy with one word in twenty replaced has about 0.95.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.groups import linked_groups
-from nightledger.llm.shingles import labelled_shingles, mixed, text_groups
+from nightledger.llm.shingles import SHINGLE, labelled_shingles, mixed, text_groups
 from nightledger.llm.tables import written
 
+# Texts whose shingles overlap by half share one of the sketches with 96 % probability, by two thirds with 99.9 %.
 SKETCHES = 24
-KEPT = 4
+KEPT = 3
 SIMILARITY = 0.8
 
 
@@ -41,28 +42,44 @@ def order_sketches(shingles: np.ndarray, sketches: int = SKETCHES, kept: int = K
     return out
 
 
+def longest_rise(values: np.ndarray) -> np.ndarray:
+    """Places of a longest strictly rising subsequence."""
+    if (np.diff(values) > 0).all():
+        return np.arange(len(values))
+    tails: list[int] = []
+    ends: list[int] = []
+    before = []
+    for at, value in enumerate(values.tolist()):
+        i = bisect_left(tails, value)
+        tails[i:i + 1], ends[i:i + 1] = [value], [at]
+        before.append(ends[i - 1] if i else -1)
+    chain, at = [], ends[-1]
+    while at >= 0:
+        chain.append(at)
+        at = before[at]
+    return np.array(chain[::-1])
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles aligned in the same order over all shingles; exact from ``least`` upwards, else lower than it.
+    """Share of words aligned, given the shingles of two texts; exact from ``least`` upwards, else lower than it.
 
-    Only a band around the diagonal is searched: a similarity of ``least`` leaves at most that many shingles
-    without a partner, so partners can't lie further apart.
+    Only a band around the diagonal is searched. At a similarity of ``least`` no more than the rest of the longer
+    text's words lack a partner, so partners can't lie further apart than that.
     """
-    total = len(a) + len(b)
-    band = total * (1 - least) / (1 + least)
-    if total == 0 or abs(len(a) - len(b)) > band:
+    words = max(len(a), len(b)) + SHINGLE - 1
+    band = words * (1 - least)
+    if not len(a) or not len(b) or abs(len(a) - len(b)) > band:
         return 0.0
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(at_a - at_b) <= band
-    places = at_b[near][np.argsort(at_a[near])]
-    if (np.diff(places) > 0).all():
-        matched = len(places)
-    else:
-        tails: list[int] = []
-        for place in places.tolist():
-            i = bisect_left(tails, place)
-            tails[i:i + 1] = [place]
-        matched = len(tails)
-    return matched / (total - matched)
+    if not near.any():
+        return 0.0
+    order = np.argsort(at_a[near])
+    places = at_b[near][order]
+    chain = longest_rise(places)
+    # overlapping runs count their words once
+    covered = [SHINGLE + int(np.minimum(np.diff(x[chain]), SHINGLE).sum()) for x in (at_a[near][order], places)]
+    return min(covered) / words
 
 
 def sketch_texts(docs: DataFrame) -> DataFrame:
@@ -127,34 +144,19 @@ def _compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 def near_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (text_key, center) between different texts of ``texts`` that are near-identical.
 
-    The texts of a bucket (one sketch value) are compared with its center, never all with one another. Texts
-    unlike the center elect the next one, which again meets the whole bucket, until every text was linked or a
-    center. Each pass drops at least the centers, so it ends without a limit on buckets or passes.
+    The texts that share a sketch value are compared with one center, never all with one another. Near-identical
+    texts share several sketches, each with its own company and so often its own center, which joins their group
+    even where one center is a stranger.
     """
-    entries = texts.select("text_key", F.posexplode("sketches").alias("sketch", "value")).select(
-        "text_key", F.xxhash64("sketch", "value").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = written(entries.join(written(shared, "near-buckets"), "bucket"), "near-members")
-    ids = texts.join(members.select("text_key").distinct(), "text_key", "left_semi").select("doc_id")
-    shingles = _shingle_table(docs, ids)
-    waiting, met, links = members, None, []
-    while not waiting.isEmpty():
-        centers = written(waiting.groupBy("bucket").agg(F.min("text_key").alias("center")), "near-centers")
-        met_now = members.join(centers, "bucket").where("text_key != center").select("text_key", "center").distinct()
-        if met is not None:
-            met_now = met_now.join(met, ["text_key", "center"], "left_anti")
-        compared = _compared(met_now, shingles)
-        links.append(compared.where("similar").select("text_key", "center"))
-        met = compared.select("text_key", "center") if met is None else met.unionAll(compared.select("text_key", "center"))
-        linked = links[0]
-        for more in links[1:]:
-            linked = linked.unionAll(more)
-        waiting = written(waiting.join(centers, "bucket").where("text_key != center")
-                          .join(linked, ["text_key", "center"], "left_anti").select("text_key", "bucket"), "near-waiting")
-    found = texts.sparkSession.createDataFrame([], "text_key binary, center binary")
-    for more in links:
-        found = found.unionAll(more)
-    return found
+    entries = written(texts.select("text_key", F.posexplode("sketches").alias("sketch", "value")).select(
+        "text_key", F.xxhash64("sketch", "value").alias("bucket")), "near-entries")
+    centers = written(entries.groupBy("bucket").agg(F.min("text_key").alias("center"), F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select("bucket", "center"), "near-centers")
+    pairs = written(entries.join(centers, "bucket").where("text_key != center").select("text_key", "center").distinct(),
+                    "near-pairs")
+    met = pairs.select("text_key").unionAll(pairs.select("center")).distinct()
+    shingles = _shingle_table(docs, texts.join(met, "text_key", "left_semi").select("doc_id"))
+    return _compared(pairs, shingles).where("similar").select("text_key", "center")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
