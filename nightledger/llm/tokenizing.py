@@ -1,8 +1,8 @@
 """Encode texts with a ``tokenizers`` file, each distinct stretch of text once.
 
 A byte-pair encoder of the ``tokenizers`` library splits a text before it merges anything, and none of the
-splits depends on what lies beyond the nearest white space. So a text can be cut at white space, each chunk
-encoded on its own and remembered: the ids are exactly those of the whole text, at a fraction of the time.
+splits depends on what lies beyond the nearest white space. So a text can be cut there, each chunk encoded
+on its own and remembered: the ids are exactly those of the whole text, at a fraction of the time.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ import numpy as np
 
 # White space as the split patterns of tokenizer files understand it (Unicode White_Space).
 SPACE = "\t-\r \x85\xa0  -     　"
+# A comma or full stop after a lower-case letter always starts a new split, so words are met without them.
+CHUNK = f"(?:[^{SPACE},.]+|[,.]+[^{SPACE},.]*)(?:(?<![a-zß-öø-ÿ])[,.]+[^{SPACE},.]*)*"
 # Chunks keep one leading space; longer runs of white space give their last character to what follows.
-SPACED_CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-WORD_CHUNKS = re.compile(f"[^{SPACE}]+")
+SPACED_CHUNKS = re.compile(f" ?{CHUNK}|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+WORD_CHUNKS = re.compile(CHUNK)
 
 
 def chunk_pattern(spec: dict) -> re.Pattern | None:
@@ -43,7 +45,7 @@ class ChunkEncoder:
     bounds the characters held; when they are used up, the older half is forgotten.
     """
 
-    def __init__(self, spec: str, remember: int = 12_000_000):
+    def __init__(self, spec: str, remember: int = 14_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         parsed = json.loads(spec)
@@ -104,7 +106,7 @@ class ChunkEncoder:
 class ChunkCounter(ChunkEncoder):
     """Token counts instead of ids. ``frequent`` holds lengths known beforehand; they are never forgotten."""
 
-    def __init__(self, spec: str, frequent: dict[str, int] | None = None, remember: int = 12_000_000):
+    def __init__(self, spec: str, frequent: dict[str, int] | None = None, remember: int = 14_000_000):
         super().__init__(spec, remember)
         self.frequent = frequent or {}
 

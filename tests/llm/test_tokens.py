@@ -24,7 +24,7 @@ def whole_ids(name, texts):
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_chunks_give_the_ids_of_whole_texts(name):
     parts = ["a", "B", "'s", "'S", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "é", "́", "İ", "Σ", "12", "!", "漢", " the",
-             "<|endoftext|>", "<|startoftext|>", "\r\n", "\x00", "don't"]
+             "<|endoftext|>", "<|startoftext|>", "\r\n", "\x00", "don't", ",", ".", "b.", "—,", "é,", "1.5"]
     draw = random.Random(5)
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(8000)]
     encoder = ChunkEncoder(read_spec(path(name)), remember=2000)
