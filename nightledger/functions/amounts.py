@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(8,3)"
 # After every ',' becomes '.': an optional '-', digits, optionally '.' and digits.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def decimal_point(text: Column) -> Column:

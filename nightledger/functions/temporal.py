@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Operation time as the transaction files write it: four-digit year, other
 # fields with one or two digits, '-' and ':' separators, one blank between.
-OPERATION_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+OPERATION_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # Clock time at which the nightly run loads a day (cards take it as update_dt).
 RUN_CLOCK = dt.time(1, 17, 0)
@@ -18,7 +18,7 @@ RUN_CLOCK = dt.time(1, 17, 0)
 def report_token_date(token: Column) -> Column:
     """A ``DDMMYYYY`` token as a date; NULL unless it is a real calendar date."""
     iso = F.concat(F.substring(token, 5, 4), F.lit("-"), F.substring(token, 3, 2), F.lit("-"), F.substring(token, 1, 2))
-    return F.when(token.rlike(r"^[0-9]{8}$"), iso.try_cast("date"))
+    return F.when(token.rlike(r"^[0-9]{8}\z"), iso.try_cast("date"))
 
 
 def token_of(day: dt.date) -> str:

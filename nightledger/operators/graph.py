@@ -43,7 +43,7 @@ def small_star(edges: DataFrame) -> DataFrame:
     return _normalized(spokes.unionByName(m.select(F.col("u").alias("a"), F.col("m").alias("b"))))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` (columns ``a``, ``b``) to the smallest node of its component.
 
     Returns ``node`` and ``component``. Requires a checkpoint folder on the
@@ -51,13 +51,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     shared_dir(edges.sparkSession)
     current = _normalized(edges).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = small_star(large_star(current)).checkpoint()
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     d = _both_ways(current)
     return d.groupBy(F.col("u").alias("node")).agg(F.least(F.col("u"), F.min("v")).alias("component"))

@@ -109,6 +109,12 @@ def staged_blacklist_rows(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("failed_column").isNull()).select("sheet_dt", "entry_dt", "passport_num")
 
 
+def quarantined_blacklist_rows(checked: DataFrame) -> DataFrame:
+    """Workbook rows whose passport is too long for the fact, with the reason."""
+    return checked.where(F.col("failed_column").isNotNull()).select(
+        "sheet_dt", "entry_dt", "passport_num", F.concat(F.lit("too_long:"), "failed_column").alias("reason"))
+
+
 # ------------------------------------------------------------------- terminals
 
 TERMINAL_COLUMNS = list(TERMINAL_WIDTHS)
@@ -193,6 +199,15 @@ def staged_extract_rows(conformed: DataFrame, table: str) -> DataFrame:
     return grouped.where((F.col("_n") == 1) & F.col(key).isNotNull()).select("_row.*")
 
 
+def quarantined_extract_rows(conformed: DataFrame, table: str) -> DataFrame:
+    """Distinct extract rows that are not staged, with a reason: null_key or conflict."""
+    key = EXTRACTS[table]["key"]
+    rows = conformed.distinct()
+    shared = rows.where(F.col(key).isNotNull()).groupBy("extract_dt", key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    conflicts = rows.join(shared.drop("_n"), ["extract_dt", key], "left_semi").withColumn("reason", F.lit("conflict"))
+    return rows.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key")).unionByName(conflicts)
+
+
 def extract_key_problems(conformed: DataFrame, table: str) -> DataFrame:
     """Null keys and keys shared by two or more distinct rows of one extract."""
     key = EXTRACTS[table]["key"]

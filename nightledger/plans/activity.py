@@ -127,7 +127,7 @@ def card_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
 def dormant_cards(spark: SparkSession, source_dir: str, day: dt.date = LOAD_DAY) -> DataFrame:
     """Cards of the card dimension that no loaded transaction used."""
     wh = WarehouseReplay(spark, source_dir)
-    used = wh.fact_transactions(day).where(F.col("card_num").isNotNull()).select("card_num")
+    used = wh.fact_transactions(day).where(F.col("card_num").isNotNull()).select("card_num").distinct()
     return wh.dimension("cards", day).join(used, "card_num", "left_anti").select(
         "card_num", "account_num", "create_dt")
 

@@ -15,9 +15,9 @@ def read_delimited(spark: SparkSession, paths: str | list[str], columns: list[st
 
     Header names are ignored (the declared schema binds by position); nothing
     is inferred, so ids keep their leading zeros and amounts stay text until
-    staging parses them. Empty fields read as NULL.
+    staging parses them. Empty fields read as NULL. Inside a quoted field a doubled quote is a quote.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = (spark.read.schema(schema).option("header", True).option("sep", sep).option("enforceSchema", True)
+    df = (spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"').option("enforceSchema", True)
           .option("mode", "FAILFAST").csv(paths))
     return df.select(*columns, F.col("_metadata.file_name").alias("file_name"))

@@ -31,5 +31,5 @@ def feed_name(kind: str, day: dt.date) -> str:
 def feed_date(name: Column, kind: str) -> Column:
     """Report date named by a file of the given feed; NULL for any other name."""
     prefix, ext = FEEDS[kind]
-    pattern = "^" + prefix + r"([0-9]{8})" + ext.replace(".", r"\.") + "$"
+    pattern = "^" + prefix + r"([0-9]{8})" + ext.replace(".", r"\.") + r"\z"
     return F.when(name.rlike(pattern), report_token_date(F.regexp_extract(name, pattern, 1)))

@@ -18,10 +18,10 @@ from nightledger.streaming.storage import overwrite_partitions, read_or_empty
 RAW_LINES = T.StructType([T.StructField(c, T.StringType()) for c in RAW_TRANSACTION_COLUMNS + ["file_name"]])
 ALERT_SCHEMA = "trans_id string, card_num string, event_dt timestamp_ntz, event_type string, alert_dt date"
 
-HOURLY_CHANGES = T.StructType([
+HOURLY_COUNTS = T.StructType([
     T.StructField("terminal", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("n_tx", T.LongType()), T.StructField("amt_total", T.DecimalType(18, 3)),
-    T.StructField("batch_id", T.LongType())])
+    T.StructField("load_dt", T.DateType())])
 
 Hook = Callable[[DataFrame, list[dt.date]], None]
 
@@ -85,48 +85,25 @@ def alert_writer(alerts_dir: str, judging_inputs: Callable[[dt.date], tuple[Data
     return write
 
 
-def event_time(c: str) -> F.Column:
-    """A zone-free operation time as the UTC instant with the same wall clock (watermarks need zoned time)."""
-    t = F.col(c)
-    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t), F.lit("UTC"))
-
-
 def hour_of(c: str) -> F.Column:
     t = F.col(c)
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
-def terminal_hourly_stream(spark: SparkSession, fact_dir: str, changes_dir: str, checkpoint_dir: str,
-                           lateness: str = "8 days", files_per_batch: int = 1,
-                           available_now: bool = True) -> StreamingQuery:
-    """Count loaded lines per terminal and operation hour as the fact grows.
+def hourly_writer(counts_dir: str) -> Hook:
+    """A load hook counting newly loaded lines per terminal and operation hour.
 
-    A watermark of ``lateness`` keeps each hour open until operations that
-    late are no longer expected, then drops its state. Each batch appends
-    the updated counts of its hours under its batch id; the latest update
-    per hour is the result (:func:`latest_hourly_counts`).
+    Counts are kept per file date, and a replayed batch replaces the counts of its dates, so no line counts
+    twice. An operation counts in its own hour however late it arrives: no hour is ever closed.
     """
-    lines = (spark.readStream.schema(FACT_TX_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(fact_dir).where(F.col("trans_date").isNotNull())
-             .select("terminal", "amt", event_time("trans_date").alias("_ev"), hour_of("trans_date").alias("_h")))
-    counts = (lines.withWatermark("_ev", lateness)
-              .groupBy("terminal", F.window("_ev", "1 hour"))
-              .agg(F.min("_h").alias("window_start"), F.count(F.lit(1)).alias("n_tx"),
-                   F.sum("amt").cast("decimal(18,3)").alias("amt_total")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("terminal", "window_start", "n_tx", "amt_total").write.mode("overwrite")
-         .parquet(f"{changes_dir}/batch_id={batch_id}"))
-
-    writer = (counts.writeStream.queryName("terminal_hourly").outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    def write(loaded: DataFrame, dates: list[dt.date]) -> None:
+        counts = (loaded.where(F.col("trans_date").isNotNull()).groupBy("load_dt", "terminal", hour_of("trans_date").alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("n_tx"), F.sum("amt").cast("decimal(18,3)").alias("amt_total")))
+        overwrite_partitions(counts, counts_dir, "load_dt")
+    return write
 
 
-def latest_hourly_counts(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The current count of every terminal and hour: its update with the highest batch id."""
-    changes = read_or_empty(spark, changes_dir, HOURLY_CHANGES)
-    latest = changes.groupBy("terminal", "window_start").agg(
-        F.max_by(F.struct("n_tx", "amt_total"), "batch_id").alias("_v"))
-    return latest.select("terminal", "window_start", "_v.n_tx", "_v.amt_total")
+def hourly_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """The current count of every terminal and hour over all file dates."""
+    return read_or_empty(spark, counts_dir, HOURLY_COUNTS).groupBy("terminal", "window_start").agg(
+        F.sum("n_tx").alias("n_tx"), F.sum("amt_total").cast("decimal(18,3)").alias("amt_total"))

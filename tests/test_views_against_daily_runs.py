@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.plans import activity, approx, fraud, loads
 from tests.conftest import multiset
-from tests.oracle_warehouse import OracleWarehouse
+from tests.oracle_warehouse import HOLDERS, OracleWarehouse
 
 DAY = dt.date(2025, 5, 29)
 
@@ -17,16 +17,14 @@ def oracle(sf001):
     return OracleWarehouse(sf001).run_through(dt.date(2025, 5, 1), DAY)
 
 
-ENRICHED = """
-SELECT t.*, a.account_num AS acc, a.valid_to, cl.client_id, cl.passport_num, cl.passport_valid_to,
-       cl.last_name || ' ' || cl.first_name || ' ' || cl.patronymic AS fio, cl.phone,
-       coalesce(cl.passport_valid_to < DATE '2025-05-29', false)
-         OR coalesce(cl.passport_num IN (SELECT passport_num FROM fact_blacklist WHERE entry_dt <= DATE '2025-05-29'), false) AS r1,
-       coalesce(t.trans_date > CAST(a.valid_to AS TIMESTAMP), false) AS r2
-FROM fact_transactions t
-LEFT JOIN dim_cards ct ON ct.card_num = t.card_num
-LEFT JOIN dim_accounts a ON a.account_num = ct.account_num
-LEFT JOIN dim_clients cl ON cl.client_id = a.client"""
+ENRICHED = f"""
+SELECT f.*, h.account_num AS acc, CAST(h.contract_end AS DATE) AS valid_to, h.client_id, h.passport_num,
+       h.passport_valid_to, h.fio, h.phone,
+       h.passport_num IS NOT NULL AND EXISTS (FROM fact_blacklist b WHERE b.passport_num = h.passport_num
+                                              AND b.entry_dt <= DATE '{DAY}')
+         OR coalesce(h.passport_valid_to < DATE '{DAY}', false) AS r1,
+       coalesce(f.trans_date > h.contract_end, false) AS r2
+FROM fact_transactions f LEFT JOIN ({HOLDERS}) h USING (card_num)"""
 
 
 def test_enrich(spark, sf001, oracle):
