@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 WORDS = 5
 INNER = 2
 SIZE = 128
-# A word; long runs without a break are cut, East Asian characters stand alone.
-TOKEN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]|[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]{1,16}|[^\s\p{L}\p{M}\p{N}]"
+# A word; long runs without a break are cut, East Asian characters and all signs stand alone.
+TOKEN = r"[a-z0-9[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]]{1,16}+|\S"
 
 
 def _let(value: Column, body) -> Column:
@@ -23,31 +23,34 @@ def _let(value: Column, body) -> Column:
 
 
 def anchors(text: Column, k: int = WORDS, inner: int = INNER) -> Column:
-    """The text's anchors in order: an array of (place, hash), place counted in words from 0.
+    """Hashes of the text's anchors, in order.
 
     A text of fewer than ``k`` words has one anchor, all of it; one without words has none, as has a null text.
+    ``inner`` is at most ``k - 2``.
     """
-    width = k - inner + 1
 
     def choose(words: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(1), F.size(words) - inner + 1), lambda i: F.xxhash64(F.slice(words, i, inner)))
-        return _let(runs, lambda inside: F.filter(F.transform(
-            F.sequence(F.lit(1), F.size(words) - k + 1),
-            lambda i: _let(F.slice(inside, i, width), lambda near: F.when(
-                F.least(near[0], near[width - 1]) == F.array_min(near),
-                F.struct((i - 1).alias("place"), F.xxhash64(F.slice(words, i, k)).alias("hash"))))),
-            lambda anchor: anchor.isNotNull()))
+        shorter = F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + j) for j in range(1, inner)]))
 
-    def whole(words: Column) -> Column:
-        return F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(words).alias("hash")))
+        def inside(runs: Column, i: Column) -> list[Column]:
+            return [F.get(runs, i + j if j else i) for j in range(k - inner + 1)]
+
+        def is_anchor(first: Column, *others: Column) -> Column:
+            return F.least(first, others[-1]) <= F.array_min(F.array(*others[:-1]))
+
+        # the shorter runs inside a run cover all its words, so their hashes make its own
+        return _let(shorter, lambda runs: F.transform(
+            F.filter(F.sequence(F.lit(0), F.size(words) - k), lambda i: is_anchor(*inside(runs, i))),
+            lambda i: F.xxhash64(*inside(runs, i))))
 
     return _let(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), F.lit(0)), lambda words: F.when(
-        F.size(words) >= k, choose(words)).when(F.size(words) > 0, whole(words)).otherwise(F.filter(whole(words), lambda a: F.lit(False))))
+        F.size(words) >= k, choose(words)).when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(
+        F.array().cast("array<bigint>")))
 
 
 def sketch(text: Column, size: int = SIZE, **options) -> Column:
     """The ``size`` smallest distinct anchor hashes of the whole text, sorted: equal texts have equal sketches."""
-    return F.slice(F.array_sort(F.array_distinct(F.transform(anchors(text, **options), lambda a: a["hash"]))), 1, size)
+    return F.slice(F.sort_array(F.array_distinct(anchors(text, **options))), 1, size)
 
 
 def as_string(sketched: Column) -> Column:
@@ -60,5 +63,5 @@ def likeness(a: Column, b: Column, size: int = SIZE) -> Column:
 
     Exact for texts with no more than ``size`` anchors together. Two texts without words are alike.
     """
-    return _let(F.slice(F.array_sort(F.array_union(a, b)), 1, size), lambda both: F.when(F.size(both) == 0, F.lit(1.0)).otherwise(
+    return _let(F.slice(F.sort_array(F.array_union(a, b)), 1, size), lambda both: F.when(F.size(both) == 0, F.lit(1.0)).otherwise(
         F.size(F.array_intersect(F.array_intersect(both, a), b)) / F.size(both)))
