@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.tables import written
-from nightledger.llm.tokenizing import ChunkEncoder, read_spec
+from nightledger.llm.tokenizing import ChunkEncoder, read_spec, worker_encoder
 
 LENGTH = 2048
 # Tokens a queue may fall behind its share before its task stops filling sequences.
@@ -83,7 +83,7 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer_path))
 
     def encode(batches):
-        encoder = ChunkEncoder(spec.value)
+        encoder = worker_encoder(spec.value)
         end = encoder.value([end_id])
         for batch in batches:
             ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]

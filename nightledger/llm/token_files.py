@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.llm.tables import written
-from nightledger.llm.tokenizing import ChunkEncoder, read_spec
+from nightledger.llm.tokenizing import read_spec, worker_encoder
 
 BLOCK_TOKENS = 1 << 20
 BLOCKS = ("part int, part_start long, n_tokens long, doc_ids array<bigint>, lengths array<bigint>, "
@@ -47,7 +47,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer_path))
 
     def encode(batches):
-        encoder = ChunkEncoder(spec.value)
+        encoder = worker_encoder(spec.value)
         end = encoder.value([end_id])
         for batch in batches:
             ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -103,6 +104,12 @@ class ChunkEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(spec: str) -> ChunkEncoder:
+    """This process's encoder: tasks that follow one another in a worker go on with the chunks it remembers."""
+    return ChunkEncoder(spec)
+
+
 class ChunkCounter(ChunkEncoder):
     """Token counts instead of ids. ``frequent`` holds lengths known beforehand; they are never forgotten."""
 
