@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
@@ -38,6 +38,22 @@ def chunk_pattern(spec: dict) -> re.Pattern | None:
     return None
 
 
+class Remembered(dict):
+    """Values of chunks. A chunk is valued when it is first looked up, unless ``older`` still has its value."""
+
+    def __init__(self, value, older: dict):
+        super().__init__()
+        self.value, self.older, self.held = value, older, 0
+
+    def __missing__(self, chunk: str):
+        found = self.older.get(chunk)
+        if found is None:
+            found = self.value(chunk)
+        self[chunk] = found
+        self.held += len(chunk)
+        return found
+
+
 class ChunkEncoder:
     """Token ids of texts as bytes, with a bounded memory of chunks seen before.
 
@@ -54,32 +70,36 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.pattern = chunk_pattern(parsed)
         self.whole = [t["content"] for t in parsed.get("added_tokens", [])]
         self.remember = remember // 2
-        self.recent: dict[str, object] = {}
-        self.older: dict[str, object] = {}
-        self.held = 0
+        self.known = Remembered(self.chunk_value, {})
+
+    def chunk_ids(self, chunk: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids
 
-    def value(self, ids: list[int]) -> object:
-        return np.array(ids, self.dtype).tobytes()
+    def value(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
-    def combine(self, values) -> object:
+    def chunk_value(self, chunk: str):
+        return self.value(self.chunk_ids(chunk))
+
+    def combine(self, values):
         return b"".join(values)
 
     def encode(self, texts: list[str]) -> list:
-        """One value per text; texts are taken in groups of a few million characters."""
-        out, group, size = [], [], 0
-        for text in texts:
-            group.append(text)
-            size += len(text)
-            if size > 4_000_000:
-                out += self._encode(group)
-                group, size = [], 0
-        return out + self._encode(group)
-
-    def _encode(self, texts: list[str]) -> list:
-        return self._look_up([self.chunks(text) for text in texts])
+        """One value per text."""
+        return [self._encode(text) for text in texts]
+
+    def _encode(self, text: str):
+        chunks = self.chunks(text)
+        if len(chunks) == 1:
+            return self.chunk_value(text)
+        out = self.combine(map(self.known.__getitem__, chunks))
+        if self.known.held > self.remember:
+            self.known = Remembered(self.chunk_value, dict(self.known))
+        return out
 
     def chunks(self, text: str) -> list[str]:
         # a special string also ends the white space before it, so its text is encoded as a whole
@@ -87,22 +107,6 @@ class ChunkEncoder:
             return [text]
         return self.pattern.findall(text)
 
-    def _look_up(self, cut: list[list[str]]) -> list:
-        known, older = self.recent, self.older
-        new = []
-        for chunk in set(chain.from_iterable(cut)).difference(known):
-            if (found := older.get(chunk)) is None:
-                new.append(chunk)
-            else:
-                known[chunk] = found
-            self.held += len(chunk)
-        for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[chunk] = self.value(coded.ids)
-        out = [self.combine(map(known.__getitem__, chunks)) for chunks in cut]
-        if self.held > self.remember:
-            self.older, self.recent, self.held = known, {}, 0
-        return out
-
 
 @lru_cache(maxsize=1)
 def worker_encoder(spec: str) -> ChunkEncoder:
@@ -117,18 +121,13 @@ class ChunkCounter(ChunkEncoder):
         super().__init__(spec, remember)
         self.frequent = frequent or {}
 
-    def value(self, ids: list[int]) -> int:
-        return len(ids)
+    def chunk_value(self, chunk: str) -> int:
+        found = self.frequent.get(chunk)
+        return len(self.chunk_ids(chunk)) if found is None else found
 
     def combine(self, values) -> int:
         return sum(values)
 
-    def _encode(self, texts: list[str]) -> list[int]:
-        frequent = self.frequent
-        cut = [self.chunks(text) for text in texts]
-        rare = self._look_up([[c for c in chunks if c not in frequent] for chunks in cut])
-        return [n + sum(frequent[c] for c in chunks if c in frequent) for n, chunks in zip(rare, cut)]
-
 
 def read_spec(path: str) -> str:
     with open(path, encoding="utf-8") as file:
