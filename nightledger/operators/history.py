@@ -68,16 +68,16 @@ def profile_segments(card_versions: DataFrame, account_versions: DataFrame,
     return with_client.unionByName(before_client.select("card_num", "valid_to", *nulls, "seg_from", "seg_until"))
 
 
-def report_history(fact: DataFrame, segments: DataFrame, first_listed: DataFrame,
-                   first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Report rows of every day from ``first_day`` to ``last_day``.
+def rule_spans(fact: DataFrame, segments: DataFrame, first_listed: DataFrame,
+               first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """The report days, ``d0`` to ``d1``, on which each fact row breaks a rule; one row per unbroken span.
 
     ``fact`` carries ``load_dt``; ``first_listed`` maps a passport to the first
     day it counts as blacklisted.
     """
     lp = first_listed.select(F.col("passport_num").alias("_lp"), "first_listed")
     seg = segments.join(lp, F.col("passport_num") == F.col("_lp"), "left").drop("_lp")
-    rows = fact.select("trans_date", "card_num", "load_dt").join(seg, "card_num")
+    rows = fact.select("trans_id", "trans_date", "card_num", "load_dt").join(seg, "card_num")
     lo = F.greatest(F.col("seg_from"), F.col("load_dt"), F.lit(first_day))
     hi = F.least(F.date_sub(F.col("seg_until"), 1), F.lit(last_day))
     expiry_start = F.date_add(F.col("passport_valid_to"), 1)
@@ -90,11 +90,16 @@ def report_history(fact: DataFrame, segments: DataFrame, first_listed: DataFrame
         F.when(passport_from.isNotNull() & (F.greatest(lo, passport_from) <= hi),
                F.struct(F.lit(PASSPORT_RULE).alias("event_type"), F.greatest(lo, passport_from).alias("d0"),
                         hi.alias("d1")))))
-    per_rule = rows.select("trans_date", "passport_num", "fio", "phone", F.explode(spans).alias("_span"))
-    return per_rule.select(
-        F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"), "fio", "phone",
-        F.col("_span.event_type").alias("event_type"),
-        F.explode(F.sequence(F.col("_span.d0"), F.col("_span.d1"))).alias("report_dt"))
+    per_rule = rows.select("trans_id", "trans_date", "passport_num", "fio", "phone", F.explode(spans).alias("_span"))
+    return per_rule.select("*", "_span.*").drop("_span")
+
+
+def report_history(fact: DataFrame, segments: DataFrame, first_listed: DataFrame,
+                   first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Report rows of every day from ``first_day`` to ``last_day``; the inputs are those of ``rule_spans``."""
+    return rule_spans(fact, segments, first_listed, first_day, last_day).select(
+        F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"), "fio", "phone", "event_type",
+        F.explode(F.sequence("d0", "d1")).alias("report_dt"))
 
 
 def judge_as_of_load(rows: DataFrame, segments: DataFrame, first_listed: DataFrame) -> DataFrame:

@@ -53,3 +53,5 @@ REPORT = _schema(("event_dt", TS), ("passport", S), ("fio", S), ("phone", S), ("
 # Event type codes of the two fraud rules.
 PASSPORT_RULE = "1"
 CONTRACT_RULE = "2"
+CITIES_RULE = "3"
+AMOUNTS_RULE = "4"
