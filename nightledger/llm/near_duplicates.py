@@ -2,8 +2,8 @@
 
 Each sketch hashes a text's occurrence-labelled five-word shingles, takes the few smallest and keeps them in
 text order, so texts share a sketch when they agree in the order of their words, not only in their set. Texts
-that share a sketch are compared by banded alignment of their shingles; those of a similarity of at least 0.8
-are linked, and linked texts form a group.
+that share a sketch are compared by banded alignment of their five-word shingles; those of a similarity of at
+least 0.8 are linked, and linked texts form a group.
 
 Similarity is the share of the longer text's words that lie in five-word runs which both texts have in the same
 order. A copy with one word in twenty replaced has about 0.95.
@@ -15,25 +15,37 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.groups import linked_groups
-from nightledger.llm.shingles import SHINGLE, labelled_shingles, mixed, text_groups
+from nightledger.llm.shingles import SHINGLE, labelled_shingles, mixed, text_groups, word_hashes
 from nightledger.llm.tables import written
 
 # Texts whose shingles overlap by half share one of the sketches with 96 % probability, by two thirds with 99.9 %.
+SKETCHED = 5
 SKETCHES = 24
 KEPT = 3
 SIMILARITY = 0.8
+# 64-bit numbers that hold a text's odd words.
+ODD = 4
+# How many times as many centers a bucket elects in each pass.
+MORE = 4
 
 
 def order_sketches(shingles: np.ndarray, sketches: int = SKETCHES, kept: int = KEPT) -> np.ndarray:
     """One 64-bit value per sketch: the ``kept`` smallest shingles under its hash, combined in text order."""
     seeds = mixed(np.arange(1, 2 * sketches + 1, dtype=np.uint64))
-    hashed = shingles[None, :] * (seeds[:sketches, None] | np.uint64(1)) + seeds[sketches:, None]
     if len(shingles) > kept:
-        chosen = np.sort(np.argpartition(hashed, kept, axis=1)[:, :kept], axis=1)
+        # 32 bits are enough to choose by, and quicker
+        low, factors, offsets = (x.astype(np.uint32) for x in (shingles, seeds[:sketches] | np.uint64(1), seeds[sketches:]))
+        hashed = low[None, :] * factors[:, None]
+        hashed += offsets[:, None]
+        every, chosen = np.arange(sketches), np.empty((sketches, kept), np.int64)
+        for i in range(kept):
+            chosen[:, i] = hashed.argmin(axis=1)
+            hashed[every, chosen[:, i]] = np.iinfo(np.uint32).max
+        chosen.sort(axis=1)
     else:
         chosen = np.tile(np.arange(len(shingles)), (sketches, 1))
     out = seeds[:sketches].copy()
@@ -82,23 +94,48 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return min(covered) / words
 
 
+def odd_words(words: np.ndarray) -> np.ndarray:
+    """A bit per class of words: whether the text has an odd number of them. A changed word flips two bits at most."""
+    counts = np.bincount((words >> np.uint64(32)).astype(np.int64) % (64 * ODD), minlength=64 * ODD)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(a: str, b: str) -> Column:
+    """False only for texts that can't reach ``SIMILARITY``, by their columns ``words`` and ``odd`` in two structs.
+
+    The words that two texts don't share are at least as many as the bits in which their ``odd`` differ.
+    """
+    words, others = F.col(f"{a}.words"), F.col(f"{b}.words")
+    differ = sum((F.bit_count(F.col(f"{a}.odd")[i].bitwiseXOR(F.col(f"{b}.odd")[i])) for i in range(ODD)), F.lit(0))
+    longer, slack = F.greatest(words, others), 1e-6
+    return (F.abs(words - others) <= longer * (1 - SIMILARITY) + slack) & (differ <= words + others - longer * (2 * SIMILARITY) + slack)
+
+
 def sketch_texts(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, text_key (equal for texts with the same words) and its sketches; none without words."""
+    """Per row: doc_id, text_key (equal for texts with the same words), words, odd (see ``odd_words``) and sketches; none without words.
+
+    ``words`` is the number of words, but at least ``SKETCHED`` for a text with any.
+    """
 
     def sketch(batches):
         for batch in batches:
-            keys, values = [], []
+            keys, words, odd, values = [], [], [], []
             for _, texts in text_groups(batch["text"]):
-                shingles, bounds = labelled_shingles(texts)
+                hashes, ends = word_hashes(texts)
+                odd += [odd_words(hashes[i:j]) for i, j in zip(ends[:-1], ends[1:])]
+                shingles, bounds = labelled_shingles(texts, SKETCHED)
                 for i, j in zip(bounds[:-1], bounds[1:]):
                     own = shingles[i:j]
                     keys.append(text_key(own))
+                    words.append(j - i + SKETCHED - 1 if j > i else 0)
                     values.append(order_sketches(own).view(np.int64) if j > i else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(keys, pa.binary()), pa.array(values, pa.list_(pa.int64()))],
-                names=["doc_id", "text_key", "sketches"])
+                [batch["doc_id"].cast(pa.int64()), pa.array(keys, pa.binary()), pa.array(words, pa.int64()),
+                 pa.array(odd, pa.list_(pa.int64())), pa.array(values, pa.list_(pa.int64()))],
+                names=["doc_id", "text_key", "words", "odd", "sketches"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, text_key binary, sketches array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(
+        sketch, "doc_id long, text_key binary, words long, odd array<bigint>, sketches array<bigint>")
 
 
 def text_key(shingles: np.ndarray) -> bytes:
@@ -114,9 +151,10 @@ def _shingle_table(docs: DataFrame, ids: DataFrame) -> DataFrame:
     def shingle(batches):
         for batch in batches:
             for _, texts in text_groups(batch["text"]):
+                short, cuts = labelled_shingles(texts, SKETCHED)
                 shingles, bounds = labelled_shingles(texts)
                 own = [shingles[i:j] for i, j in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array([text_key(x) for x in own], pa.binary()),
+                yield pa.RecordBatch.from_arrays([pa.array([text_key(short[i:j]) for i, j in zip(cuts[:-1], cuts[1:])], pa.binary()),
                                                   pa.array([x.astype("<u4").tobytes() for x in own], pa.binary())],
                                                  names=["text_key", "shingles"])
 
@@ -144,19 +182,41 @@ def _compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 def near_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (text_key, center) between different texts of ``texts`` that are near-identical.
 
-    The texts that share a sketch value are compared with one center, never all with one another. Near-identical
-    texts share several sketches, each with its own company and so often its own center, which joins their group
-    even where one center is a stranger.
+    The texts of a bucket (one sketch value) elect a center, which meets the whole bucket. Those that are still in no
+    group with a center elect more of them, ``MORE`` times as many in each pass, until every group in the bucket had
+    one. So strangers in a bucket are all compared in a few passes, near copies with few of their texts. Texts that
+    are linked through others are not compared again.
     """
-    entries = written(texts.select("text_key", F.posexplode("sketches").alias("sketch", "value")).select(
-        "text_key", F.xxhash64("sketch", "value").alias("bucket")), "near-entries")
-    centers = written(entries.groupBy("bucket").agg(F.min("text_key").alias("center"), F.count(F.lit(1)).alias("n"))
-                      .where("n > 1").select("bucket", "center"), "near-centers")
-    pairs = written(entries.join(centers, "bucket").where("text_key != center").select("text_key", "center").distinct(),
-                    "near-pairs")
-    met = pairs.select("text_key").unionAll(pairs.select("center")).distinct()
-    shingles = _shingle_table(docs, texts.join(met, "text_key", "left_semi").select("doc_id"))
-    return _compared(pairs, shingles).where("similar").select("text_key", "center")
+    entries = texts.select("text_key", F.posexplode("sketches").alias("sketch", "value")).select(
+        F.xxhash64("sketch", "value").alias("bucket"), "text_key")
+    shared = written(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "near-buckets")
+    members = written(entries.join(shared, "bucket").join(texts.select("text_key", "look"), "text_key").select(
+        "bucket", "text_key", "look", F.col("text_key").alias("root"), F.lit(False).alias("elected")), "near-members")
+    shingles = _shingle_table(docs, texts.join(members.select("text_key").distinct(), "text_key", "left_semi").select("doc_id"))
+    links = texts.sparkSession.createDataFrame([], "text_key binary, center binary")
+    met, cells = links, 1
+    while True:
+        waiting = members.groupBy("bucket", "root").agg(F.max("elected").alias("served"), F.min(F.struct(
+            "text_key", "look", "root")).alias("first")).where("not served")
+        cell = F.pmod(F.xxhash64("root", F.lit(cells)), F.lit(cells))
+        centers = written(waiting.groupBy("bucket", cell.alias("cell")).agg(F.min("first").alias("first")).select(
+            "bucket", F.col("first.text_key").alias("center"), F.col("first.look").alias("center_look"),
+            F.col("first.root").alias("center_root")), "near-centers")
+        if centers.isEmpty():
+            return links
+        pairs = members.join(centers, "bucket").where(
+            (F.col("root") != F.col("center_root")) & may_be_similar("look", "center_look")).select(
+            F.greatest("text_key", "center").alias("text_key"), F.least("text_key", "center").alias("center")).distinct()
+        compared = _compared(written(pairs.join(met, ["text_key", "center"], "left_anti"), "near-pairs"), shingles)
+        met = met.unionAll(compared.select("text_key", "center"))
+        links = links.unionAll(compared.where("similar").select("text_key", "center"))
+        groups = linked_groups(links.select(F.col("text_key").alias("a"), F.col("center").alias("b")))
+        chosen = centers.select("bucket", F.col("center").alias("text_key"), F.lit(True).alias("now"))
+        members = written(members.drop("root").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").join(
+            chosen, ["bucket", "text_key"], "left").select(
+            "bucket", "text_key", "look", F.coalesce("root", "text_key").alias("root"),
+            (F.col("elected") | F.col("now").isNotNull()).alias("elected")), "near-members")
+        cells *= MORE
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -168,7 +228,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     rows = written(sketch_texts(docs), "near-sketches")
     texts = written(rows.where("size(sketches) > 0").groupBy("text_key").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("rows"), F.first("sketches").alias("sketches")), "near-texts")
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("rows"), F.first(F.struct("words", "odd")).alias("look"),
+        F.first("sketches").alias("sketches")), "near-texts")
     groups = linked_groups(near_links(docs, texts).select(F.col("text_key").alias("a"), F.col("center").alias("b")))
     named = texts.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").select(
         "text_key", "doc_id", "rows", F.coalesce("root", "text_key").alias("root"))

@@ -1,4 +1,4 @@
-"""Hashed five-word shingles of many texts at once, as numpy arrays."""
+"""Hashed shingles (runs of words) of many texts at once, as numpy arrays."""
 
 from __future__ import annotations
 
@@ -50,22 +50,22 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mixed(np.add.reduceat(weighted, first)), np.searchsorted(at[first], bounds)
 
 
-def labelled_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every text's five-word shingles, in order, and each text's bounds.
+def labelled_shingles(texts: pa.Array, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every text's shingles of ``width`` words, in order, and each text's bounds.
 
     A shingle that occurs again in its text is labelled with its occurrence number, so all hashes of a text
-    differ. A text of one to four words is one shingle; a text without words has none.
+    differ. A text of fewer words is one shingle; a text without words has none.
     """
     words, bounds = word_hashes(texts)
     counts = np.diff(bounds)
-    shingles = np.where(counts >= SHINGLE, counts - SHINGLE + 1, np.minimum(counts, 1))
+    shingles = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     ends = np.cumsum(shingles)
     owner = np.repeat(np.arange(len(counts)), shingles)
     if not len(owner):
         return np.zeros(0, np.uint64), np.concatenate([[0], ends])
     at = bounds[:-1][owner] + np.arange(len(owner)) - (ends - shingles)[owner]
     out = np.zeros(len(owner), np.uint64)
-    for k in range(SHINGLE):
+    for k in range(width):
         inside = at + k < bounds[1:][owner]
         out = out * STEP + np.where(inside, words[np.minimum(at + k, len(words) - 1)], np.uint64(0))
     out = mixed(out)

@@ -35,6 +35,20 @@ def test_near_copies_share_a_group_and_others_stay_alone(documents):
     assert got == {i: (g, g == i) for i, g in want.items()}
 
 
+def test_near_copies_meet_among_texts_that_share_a_long_passage(documents):
+    draw = random.Random(8)
+    passage = [f"p{i}" for i in range(120)]
+    texts = [passage + [f"t{n}x{i}" for i in range(80)] for n in range(150)]
+    rows = [(n, " ".join(t), "a") for n, t in enumerate(texts)]
+    for n, t in enumerate(texts):
+        copy = list(t)
+        for place in draw.sample(range(120, 200), 4):
+            copy[place] = "changed"
+        rows.append((1000 + n, " ".join(copy), "a"))
+    got = {r["doc_id"]: r["group_id"] for r in near_duplicates.group_near_duplicates(documents(rows)).collect()}
+    assert got == {i: i % 1000 for i, _, _ in rows}
+
+
 def test_fingerprints_share_anchors_wherever_a_passage_stands(spark):
     passage = " ".join(f"p{i}" for i in range(60))
     df = spark.createDataFrame([(passage, "x y z " + passage), ("", None), ("one", "two")], "a string, b string")
