@@ -1,6 +1,6 @@
 """Groups of near-identical documents by order MinHash.
 
-Each sketch hashes a text's occurrence-labelled five-word shingles, takes the few smallest and keeps them in
+Each sketch hashes a text's occurrence-labelled three-word shingles, takes the two smallest and keeps them in
 text order, so texts share a sketch when they agree in the order of their words, not only in their set. Texts
 that share a sketch are compared by banded alignment of their five-word shingles; those of a similarity of at
 least 0.8 are linked, and linked texts form a group.
@@ -22,10 +22,11 @@ from nightledger.llm.groups import linked_groups
 from nightledger.llm.shingles import SHINGLE, labelled_shingles, mixed, text_groups, word_hashes
 from nightledger.llm.tables import written
 
-# Texts whose shingles overlap by half share one of the sketches with 96 % probability, by two thirds with 99.9 %.
-SKETCHED = 5
-SKETCHES = 24
-KEPT = 3
+# At a similarity of 0.8 the shared words may lie in runs of five, each with three of the short shingles. Then the
+# texts have 32 % of their short shingles in common, and share one of the sketches with 99.9 % probability.
+SKETCHED = 3
+SKETCHES = 64
+KEPT = 2
 SIMILARITY = 0.8
 # 64-bit numbers that hold a text's odd words.
 ODD = 4

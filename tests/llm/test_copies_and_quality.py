@@ -49,6 +49,15 @@ def test_near_copies_meet_among_texts_that_share_a_long_passage(documents):
     assert got == {i: i % 1000 for i, _, _ in rows}
 
 
+def test_near_copies_just_above_the_limit_are_found(documents):
+    rows = []
+    for n in range(60):
+        text = [f"t{n}x{i}" for i in range(240)]
+        rows += [(n, " ".join(text), "a"), (1000 + n, " ".join("changed" if i % 6 == 5 else w for i, w in enumerate(text)), "a")]
+    got = {r["doc_id"]: r["group_id"] for r in near_duplicates.group_near_duplicates(documents(rows)).collect()}
+    assert got == {i: i % 1000 for i, _, _ in rows}
+
+
 def test_fingerprints_share_anchors_wherever_a_passage_stands(spark):
     passage = " ".join(f"p{i}" for i in range(60))
     df = spark.createDataFrame([(passage, "x y z " + passage), ("", None), ("one", "two")], "a string, b string")
