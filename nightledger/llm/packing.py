@@ -3,7 +3,8 @@
 Every source is a queue served by deficit round-robin: with each sequence a queue earns credit for its share of
 the tokens, gives that many, and carries what it could not give to the next sequence. Each task packs the
 documents it has. What it cannot place in proportion, because a queue ran low, is carried on: leftovers of all
-tasks meet in fewer tasks, and so on until one task ends the last, short sequences. Only leftovers are moved.
+tasks are mixed and dealt to as many tasks as their tokens need. These fill all their sequences, in the proportions
+of what they got, so each carries on less than one sequence; one task ends the last of them.
 """
 
 from __future__ import annotations
@@ -44,6 +45,11 @@ class Queues:
         self.pieces[source].append((doc_id, start, doc_tokens, memoryview(ids)))  # cut without copying
         self.waiting[source] += len(ids) // self.width
 
+    def share_what_waits(self) -> None:
+        """From now on the shares are those of the waiting tokens, so all queues end together and none holds up the rest."""
+        total = sum(self.waiting.values())
+        self.shares, self.lag = {s: n / total for s, n in self.waiting.items() if n}, float("inf")
+
     def _take(self, source, tokens: int, offset: int, out: list) -> int:
         """Move ``tokens`` from the head of a queue into the sequence, cutting the last piece if need be."""
         self.waiting[source] -= tokens
@@ -136,6 +142,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
             for batch in batches:
                 for piece in zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "doc_tokens", "source", "ids"))):
                     queues.add(*piece)
+                if not level:
+                    yield from sequences(False)
+            if level:
+                queues.share_what_waits()
                 yield from sequences(False)
             if last:
                 yield from sequences(True)
@@ -153,8 +163,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
             break
         pieces = packed.where("sequence is null").select("doc_id", "start", "doc_tokens", "source", "ids")
         left = pieces.agg(F.sum(F.length("ids"))).first()[0] or 0
-        level, tasks = level + 1, min(tasks // 2, -(-left // (width * TASK_TOKENS)))
-        mixed = F.xxhash64("doc_id", "start", "source")
+        level, tasks = level + 1, -(-left // (width * TASK_TOKENS))
+        mixed = F.xxhash64("doc_id", "start", "source", "ids")
         pieces = pieces.repartition(tasks, mixed) if tasks > 1 else pieces.repartition(1)
         pieces = pieces.sortWithinPartitions(mixed, "doc_id", "ids")
     every = done[0]

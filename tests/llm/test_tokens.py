@@ -98,3 +98,15 @@ def test_packing_places_every_token_once_in_proportion(documents):
         near = [abs(sum(n for _, n, s in p if s == source) / packing.LENGTH - share) < 0.15 for p in sequences.values()]
         assert sum(near) > 0.9 * len(near)
     assert packing.pack_documents(documents([]), path(BYTES), 1).count() == 0
+
+
+def test_leftovers_of_many_small_sources_never_meet_in_one_task(documents, monkeypatch):
+    monkeypatch.setattr(packing, "TASK_TOKENS", 20_000)
+    rows = [(i, "some words of text " * (1 + i % 30), f"site{i % 400}") for i in range(3000)]
+    pieces = packing.pack_documents(documents(rows).repartition(4), path(BYTES), 1).collect()
+    tasks = {}
+    for r in pieces:
+        task = r["sequence_id"] >> 32
+        tasks[task] = tasks.get(task, 0) + len(r["ids"]) // 2
+    assert sum(tasks.values()) == sum(len(x) + 1 for x in whole_ids(BYTES, [t for _, t, _ in rows]))
+    assert max(n for task, n in tasks.items() if task >> 26) < 2 * packing.TASK_TOKENS
