@@ -5,7 +5,9 @@ Each stage reads the table that the stage before it wrote. All but the last retu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.llm import exact_duplicates, mixing, near_duplicates, packing, quality, queries
@@ -19,12 +21,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the largest doc_id."""
-    return _without(docs, exact_duplicates.find_duplicates(docs))
+    return _without_copies(docs, exact_duplicates.find_duplicates, F.col("doc_id").asc_nulls_first())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near-identical documents, keep the one with the smallest doc_id."""
-    return _without(docs, near_duplicates.group_near_duplicates(docs))
+    return _without_copies(docs, near_duplicates.group_near_duplicates, F.col("doc_id").asc_nulls_last())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +39,16 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack_documents(docs, queries.tokenizer_file(queries.BYTE_TOKENIZER), queries.BYTE_END)
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    dropped = judged.where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+def _without_copies(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], order: Column) -> DataFrame:
+    """Drop exactly the rows that ``judge`` doesn't keep, also where a doc_id is missing or repeats.
+
+    Rows are judged by a number of their own, which rises in the given order of doc_id.
+    """
+    by = [order, F.xxhash64("text").asc()]
+    rows = written(docs.repartitionByRange(*by).sortWithinPartitions(*by).withColumn(
+        "_row", F.monotonically_increasing_id()), "pipeline-rows")
+    judged = judge(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return rows.join(judged.where("not kept").select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
 
 
 STAGES = [
