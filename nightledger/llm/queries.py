@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.llm import exact_duplicates, mixing, near_duplicates, packing, quality, sharding, token_counts, token_files
+from nightledger.llm import (embedding_duplicates, exact_duplicates, mixing, near_duplicates, packing, phrases, quality, sharding, token_counts,
+                             token_files, whitening)
 from nightledger.llm.tables import read_source
 from nightledger.session import new_work_dir
 
@@ -75,3 +76,18 @@ def count_document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find documents whose texts are equal but for the case of A to Z, and the one of each group that stays."""
     return exact_duplicates.find_duplicates(read_source(spark, source_dir, "documents"))
+
+
+def link_near_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link all embeddings that nearly point the same way, and name each one's group."""
+    return embedding_duplicates.link_near_vectors(read_source(spark, source_dir, "embeddings"))
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place all embeddings along their leading, uncorrelated directions."""
+    return whitening.whiten(read_source(spark, source_dir, "embeddings"))
+
+
+def find_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together."""
+    return phrases.collocations(read_source(spark, source_dir, "documents"))
