@@ -12,6 +12,7 @@ Audit columns follow one of three policies (see :class:`Dimension`).
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,9 @@ STAMPED = "stamped"    # create_dt stamped on insert, update_dt stamped on chang
 RELOADED = "reloaded"  # create_dt and update_dt both taken from the snapshot on insert and change
 SOURCED = "sourced"    # create_dt from the snapshot on insert; update_dt from it on insert and change
 
+# Start of the states that held before the first snapshot of a series.
+BEFORE = dt.date(1000, 1, 1)
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -129,6 +133,27 @@ def versions(spec: Dimension, staged: DataFrame, version: str = "version_dt") ->
                          F.lead(version).over(w).alias("valid_until"))
 
 
+def states(spec: Dimension, base: DataFrame, staged: DataFrame, version: str = "version_dt") -> DataFrame:
+    """Every state that the dimension's rows take while a series of snapshots is applied to ``base``.
+
+    Columns are those of the dimension, with ``valid_from`` (the snapshot that brought the state; ``BEFORE`` for rows
+    of ``base``) and ``valid_until`` (the snapshot that replaced it, NULL for the last state). The rows valid on a
+    day equal :func:`merge` folded over the snapshots up to it. Each window holds a key's few appearances.
+    """
+    rows = base.select(*spec.columns, F.lit(BEFORE).alias("valid_from")).unionByName(
+        staged.select(*spec.columns, F.col(version).alias("valid_from")))
+    w = Window.partitionBy(spec.key).orderBy("valid_from")
+    first = F.lag("valid_from").over(w).isNull()
+    event = first | any_differs([(F.col(c), F.lag(c).over(w)) for c in spec.tracked])
+    create = F.col("create_dt") if spec.policy == RELOADED else F.first("create_dt").over(w)
+    update = F.col("update_dt")
+    if spec.policy == STAMPED:
+        update = F.when(first & (F.col("valid_from") > F.lit(BEFORE)), F.lit(None)).otherwise(update)
+    marked = rows.select(spec.key, *spec.tracked, create.alias("create_dt"), update.alias("update_dt"), "valid_from",
+                         event.alias("_event")).where(F.col("_event"))
+    return marked.drop("_event").withColumn("valid_until", F.lead("valid_from").over(w))
+
+
 def change_set(spec: Dimension, dim: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Classify keys of a snapshot against a dimension: new, changed, same or gone.
 

@@ -22,6 +22,7 @@ from nightledger.schemas import CONTRACT_RULE, PASSPORT_RULE, REPORT_WIDTHS
 
 ENRICHED_COLUMNS = ["trans_id", "trans_date", "amt", "card_num", "account_num", "valid_to", "client_id",
                     "passport_num", "passport_valid_to", "fio", "phone"]
+TOO_LONG = "value too long for"
 REPORT_COLUMNS = ["event_dt", "passport", "fio", "phone", "event_type", "report_dt"]
 
 
@@ -97,7 +98,7 @@ def checked_widths(df: DataFrame, widths: dict[str, int] = REPORT_WIDTHS) -> Dat
         if name in widths:
             limit = widths[name]
             c = F.when(width(c) > F.lit(limit),
-                       F.raise_error(F.concat(F.lit(f"value too long for {name} (limit {limit}): "), c))
+                       F.raise_error(F.concat(F.lit(f"{TOO_LONG} {name} (limit {limit}): "), c))
                        ).otherwise(c).alias(name)
         cols.append(c)
     return df.select(*cols)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,14 @@ class FileFeeds:
         return xlsx.read_sheet(self.spark, f"{self.incoming}/{feed_name('blacklist', day)}", "blacklist",
                                BLACKLIST_SHEET)
 
+    def several(self, kind: str, days: list[dt.date]) -> DataFrame:
+        """The files of one daily feed of many days."""
+        return reduce(DataFrame.unionByName, [getattr(self, kind)(day) for day in days])
+
+    def several_extracts(self, name: str, days: list[dt.date]) -> tuple[DataFrame, dict[dt.date, dt.date]]:
+        """The bank's table as it is now, read once: it is in force from the first of the days on."""
+        return self.extract(name, days[0]), dict.fromkeys(days, days[0])
+
     def extract_date(self, name: str, day: dt.date) -> dt.date:
         """Extracts are taken at run time, so a new one is in force every day."""
         return day
