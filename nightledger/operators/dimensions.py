@@ -154,6 +154,35 @@ def states(spec: Dimension, base: DataFrame, staged: DataFrame, version: str = "
     return marked.drop("_event").withColumn("valid_until", F.lead("valid_from").over(w))
 
 
+def presence_spans(spec: Dimension, judged: DataFrame, dates: DataFrame, version: str = "extract_dt") -> DataFrame:
+    """Every version of each key with its validity, where keys may vanish from a full snapshot and come back.
+
+    ``judged`` holds the distinct rows of each snapshot with a ``reason``: NULL, or ``conflict`` for a key whose rows
+    contradict each other, which then keeps the state it had in the snapshot before. ``dates`` has a row per
+    snapshot: ``version``, its position ``_at`` and the date of the next, ``_next``. Columns: key_value, valid_from,
+    valid_to (exclusive, NULL while open), end_reason (``changed``, ``gone`` or NULL) and attributes as text.
+    """
+    clean = F.col("reason").isNull()
+    values = F.when(clean, F.array(*[F.col(c).cast("string") for c in spec.tracked]))
+    # a conflict may have many rows; one stands for all
+    seen = (judged.where(F.col(spec.key).isNotNull() & (clean | (F.col("reason") == "conflict")))
+            .groupBy(F.col(spec.key).alias("key_value"), version).agg(F.first(values, ignorenulls=True).alias("attributes"))
+            .join(F.broadcast(dates), version))
+    by_time = Window.partitionBy("key_value").orderBy("_at")
+    # snapshots that follow each other without a gap have the same difference of positions
+    stay = Window.partitionBy("key_value", "_stay").orderBy("_at")
+    known = (seen.withColumn("_stay", F.col("_at") - F.row_number().over(by_time))
+             .withColumn("attributes", F.last("attributes", ignorenulls=True).over(stay))
+             .where(F.col("attributes").isNotNull()))
+    begins = F.lag("_at").over(stay).isNull() | ~F.col("attributes").eqNullSafe(F.lag("attributes").over(stay))
+    whole = Window.partitionBy("key_value", "_stay")
+    starts = known.withColumn("_gone", F.max(F.struct("_at", "_next")).over(whole)["_next"]).withColumn("_begins", begins).where("_begins")
+    following = F.lead(version).over(stay)
+    return starts.select("key_value", F.col(version).alias("valid_from"), F.coalesce(following, F.col("_gone")).alias("valid_to"),
+                         F.when(following.isNotNull(), F.lit("changed")).when(F.col("_gone").isNotNull(), F.lit("gone")).alias("end_reason"),
+                         "attributes")
+
+
 def change_set(spec: Dimension, dim: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Classify keys of a snapshot against a dimension: new, changed, same or gone.
 

@@ -84,17 +84,15 @@ def quarantined_transaction_lines(checked: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- blacklist
 
-def conform_passport(p: Column) -> Column:
-    """Fit a passport to the fact width: blanks beyond it are cut, anything else is kept for rejection."""
-    cut = F.substring(p, 1, PASSPORT_WIDTH)
-    tail_blank = F.rtrim(F.substring(p, PASSPORT_WIDTH + 1, 1 << 20)) == F.lit("")
-    return F.when(F.length(p) <= PASSPORT_WIDTH, p).when(tail_blank, cut).otherwise(p)
+def fitted(c: Column, limit: int) -> Column:
+    """Text fitted to a width: blanks beyond it are cut, anything else is kept for rejection."""
+    return F.when((F.length(c) > limit) & (width(c) <= limit), F.substring(c, 1, limit)).otherwise(c)
 
 
 def check_blacklist_rows(raw: DataFrame) -> DataFrame:
     """Bind workbook rows (entry date, passport) and flag passports too long for the fact."""
     passport = blank_to_null(F.col("passport_num"))
-    conformed = conform_passport(passport)
+    conformed = fitted(passport, PASSPORT_WIDTH)
     return raw.select(
         F.col("file_name"),
         feed_date(F.col("file_name"), "blacklist").alias("sheet_dt"),
@@ -134,10 +132,23 @@ def unique_key_rows(rows: DataFrame, group_cols: list[str], key: str) -> DataFra
                           .otherwise(F.lit(2)).alias("_n"), "_row")
 
 
+def judged_rows(rows: DataFrame, group_cols: list[str], key: str, null_reason: str, fault: Column) -> DataFrame:
+    """Each distinct row once, with ``n_rows`` (how often it occurs) and ``reason`` (NULL for a row to stage).
+
+    A row is rejected for a null key, for sharing its key with a different row of the same group, or for its ``fault``,
+    in this order. Repeats are folded before anything moves, and only keys in conflict are looked up again.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n_rows"))
+    shared = (counted.where(F.col(key).isNotNull()).groupBy(*group_cols, key).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).withColumn("_conflict", F.lit(True)).drop("_n"))
+    reason = (F.when(F.col(key).isNull(), F.lit(null_reason)).when(F.col("_conflict"), F.lit("conflict")).otherwise(fault))
+    return counted.join(shared, [*group_cols, key], "left").select(*rows.columns, "n_rows", reason.alias("reason"))
+
+
 def _terminal_rows(raw: DataFrame) -> DataFrame:
     return raw.select(
         feed_date(F.col("file_name"), "terminals").alias("sheet_dt"),
-        *[blank_to_null(F.col(c)).alias(c) for c in TERMINAL_COLUMNS])
+        *[fitted(blank_to_null(F.col(c)), limit).alias(c) for c, limit in TERMINAL_WIDTHS.items()])
 
 
 def _width_fault(columns: dict[str, int]) -> Column:
@@ -156,15 +167,14 @@ def staged_terminal_rows(raw: DataFrame) -> DataFrame:
             .where(_width_fault(TERMINAL_WIDTHS).isNull()))
 
 
+def judged_terminal_rows(raw: DataFrame) -> DataFrame:
+    """Distinct sheet rows with the reason for rejecting them: null_id, conflict or too_long:<column>."""
+    return judged_rows(_terminal_rows(raw), ["sheet_dt"], "terminal_id", "null_id", _width_fault(TERMINAL_WIDTHS))
+
+
 def quarantined_terminal_rows(raw: DataFrame) -> DataFrame:
-    """Distinct rejected sheet rows with a reason: null_id, too_long:<column> or conflict."""
-    rows = _terminal_rows(raw).distinct()
-    versions = rows.groupBy("sheet_dt", "terminal_id").agg(F.count(F.lit(1)).alias("_n"))
-    joined = rows.join(versions, ["sheet_dt", "terminal_id"], "left")
-    reason = (F.when(F.col("terminal_id").isNull(), F.lit("null_id"))
-              .when(F.col("_n") > 1, F.lit("conflict"))
-              .otherwise(_width_fault(TERMINAL_WIDTHS)))
-    return joined.select(*rows.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    """Rejected sheet rows, each with its reason and how often it occurs."""
+    return judged_terminal_rows(raw).where(F.col("reason").isNotNull())
 
 
 # -------------------------------------------------------------------- extracts
@@ -178,16 +188,14 @@ EXTRACTS = {
 
 
 def conform_extract(raw: DataFrame, table: str) -> DataFrame:
-    """Rename an extract to warehouse columns; card numbers lose trailing blanks; blank keys are NULL."""
+    """Rename an extract to warehouse columns; card numbers lose trailing blanks, other keys are kept as given."""
     spec = EXTRACTS[table]
     cols = []
     for name in raw.columns:
         target = spec["rename"].get(name, name)
         c = F.col(name)
-        if target == spec["key"]:
-            c = blank_to_null(c)
-            if table == "cards":
-                c = F.rtrim(c)
+        if target == "card_num":
+            c = F.rtrim(c)
         cols.append(c.alias(target))
     return raw.select(*cols)
 
@@ -199,13 +207,17 @@ def staged_extract_rows(conformed: DataFrame, table: str) -> DataFrame:
     return grouped.where((F.col("_n") == 1) & F.col(key).isNotNull()).select("_row.*")
 
 
+def judged_extract_rows(conformed: DataFrame, table: str, limits: dict[str, int] | None = None) -> DataFrame:
+    """Distinct extract rows with the reason for rejecting them: null_key, conflict or, given ``limits`` for the raw
+    columns, too_long:<column>."""
+    spec = EXTRACTS[table]
+    widths = {spec["rename"].get(name, name): limit for name, limit in (limits or {}).items()}
+    return judged_rows(conformed, ["extract_dt"], spec["key"], "null_key", _width_fault(widths))
+
+
 def quarantined_extract_rows(conformed: DataFrame, table: str) -> DataFrame:
-    """Distinct extract rows that are not staged, with a reason: null_key or conflict."""
-    key = EXTRACTS[table]["key"]
-    rows = conformed.distinct()
-    shared = rows.where(F.col(key).isNotNull()).groupBy("extract_dt", key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    conflicts = rows.join(shared.drop("_n"), ["extract_dt", key], "left_semi").withColumn("reason", F.lit("conflict"))
-    return rows.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key")).unionByName(conflicts)
+    """Rejected extract rows, each with its reason and how often it occurs."""
+    return judged_extract_rows(conformed, table).where(F.col("reason").isNotNull())
 
 
 def extract_key_problems(conformed: DataFrame, table: str) -> DataFrame:

@@ -178,14 +178,14 @@ CHECK_COLUMN_WIDTHS_SQL = _width_audit_sql()
 
 CHECK_EXTRACT_KEYS_SQL = """
 WITH clients AS (
-  SELECT extract_dt, CASE WHEN rtrim(client_id) = '' THEN NULL ELSE client_id END AS k,
+  SELECT extract_dt, client_id AS k,
          row(client_id, last_name, first_name, patronymic, date_of_birth, passport_num, passport_valid_to, phone,
              create_dt, update_dt) AS r FROM client_extracts),
 accounts AS (
-  SELECT extract_dt, CASE WHEN rtrim(account) = '' THEN NULL ELSE account END AS k,
+  SELECT extract_dt, account AS k,
          row(account, valid_to, client, create_dt, update_dt) AS r FROM account_extracts),
 cards AS (
-  SELECT extract_dt, rtrim(CASE WHEN rtrim(card_num) = '' THEN NULL ELSE card_num END) AS k,
+  SELECT extract_dt, rtrim(card_num) AS k,
          row(rtrim(card_num), account, create_dt, update_dt) AS r FROM card_extracts)
 SELECT 'clients' AS "table", extract_dt, k AS key_value, CASE WHEN k IS NULL THEN 'null' ELSE 'conflict' END AS problem,
        count(*) AS n_rows FROM clients GROUP BY extract_dt, k HAVING k IS NULL OR count(DISTINCT r) > 1
@@ -216,14 +216,19 @@ SELECT report_dt, CAST(row_number() OVER (ORDER BY report_dt) AS INTEGER) AS seq
 FROM (SELECT * FROM walked WHERE gaps = 0)"""
 
 STAGE_TERMINAL_SHEET_SQL = """
-WITH rows AS (
+WITH cut AS (
+  SELECT CASE WHEN length(rtrim(terminal_id)) <= 25 THEN substr(terminal_id, 1, 25) ELSE terminal_id END AS terminal_id,
+         CASE WHEN length(rtrim(terminal_type)) <= 15 THEN substr(terminal_type, 1, 15) ELSE terminal_type END AS terminal_type,
+         CASE WHEN length(rtrim(terminal_city)) <= 25 THEN substr(terminal_city, 1, 25) ELSE terminal_city END AS terminal_city,
+         CASE WHEN length(rtrim(terminal_address)) <= 50 THEN substr(terminal_address, 1, 50) ELSE terminal_address END AS terminal_address
+  FROM terminal_sheets WHERE file_name = 'terminals_15052025.xlsx'),
+rows AS (
   SELECT DISTINCT CASE WHEN rtrim(terminal_id) = '' THEN NULL ELSE terminal_id END AS terminal_id,
          CASE WHEN rtrim(terminal_type) = '' THEN NULL ELSE terminal_type END AS terminal_type,
          CASE WHEN rtrim(terminal_city) = '' THEN NULL ELSE terminal_city END AS terminal_city,
-         CASE WHEN rtrim(terminal_address) = '' THEN NULL ELSE terminal_address END AS terminal_address
-  FROM terminal_sheets WHERE file_name = 'terminals_15052025.xlsx')
+         CASE WHEN rtrim(terminal_address) = '' THEN NULL ELSE terminal_address END AS terminal_address FROM cut)
 SELECT * FROM rows
 WHERE terminal_id IS NOT NULL
   AND terminal_id IN (SELECT terminal_id FROM rows GROUP BY terminal_id HAVING count(*) = 1)
-  AND coalesce(length(rtrim(terminal_id)) <= 25, true) AND coalesce(length(rtrim(terminal_type)) <= 15, true)
-  AND coalesce(length(rtrim(terminal_city)) <= 25, true) AND coalesce(length(rtrim(terminal_address)) <= 50, true)"""
+  AND coalesce(length(terminal_id) <= 25, true) AND coalesce(length(terminal_type) <= 15, true)
+  AND coalesce(length(terminal_city) <= 25, true) AND coalesce(length(terminal_address) <= 50, true)"""

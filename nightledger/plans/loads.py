@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.operators import dimensions as dims
-from nightledger.operators import facts
+from nightledger.operators import facts, staging
 from nightledger.plans.defaults import FIRST_DAY, LOAD_DAY, REPORT_DAY, STAGE_DAY
 from nightledger.plans.replay import DIMENSIONS, WarehouseReplay
+from nightledger.session import new_work_dir, written_table
 from nightledger.sources.feeds import feed_name
 
 
@@ -99,3 +101,22 @@ def backdated_blacklist_entries(spark: SparkSession, source_dir: str,
               .when(F.col("entry_dt") < F.lit(first_day), F.lit("before_first_workbook"))
               .otherwise(F.lit("listed_late")))
     return missed.select("passport_num", "entry_dt", "first_seen", reason.alias("reason"))
+
+
+def build_dimension_history(spark: SparkSession, source_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Every version of each client, account and card; keys that vanish from a full extract are closed.
+
+    Writes one table per dimension below ``history_dir`` (a new folder under the shared folder by default) and
+    returns all of them.
+    """
+    wh, target = WarehouseReplay(spark, source_dir), history_dir or new_work_dir(spark, "dimension-history")
+    found = []
+    for name in ("clients", "accounts", "cards"):
+        extracts = wh.conformed_extract(name)
+        # one row per extract ever taken
+        in_order = Window.partitionBy(F.lit(0)).orderBy("extract_dt")
+        dates = extracts.select("extract_dt").distinct().select(
+            "extract_dt", F.row_number().over(in_order).alias("_at"), F.lead("extract_dt").over(in_order).alias("_next"))
+        spans = dims.presence_spans(DIMENSIONS[name], staging.judged_extract_rows(extracts, name), dates)
+        found.append(written_table(spans.select(F.lit(name).alias("table"), "*"), f"{target}/{name}"))
+    return reduce(DataFrame.unionAll, found)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: a zone-free clock, ANSI casts
 # (bad amounts raise instead of turning into NULL) and adaptive execution.
@@ -80,3 +80,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to ``path``, replacing what is there, and read them back, so that later steps don't compute them again."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
