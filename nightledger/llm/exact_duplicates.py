@@ -14,8 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightledger.llm.tables import written
-from nightledger.session import new_work_dir
+from nightledger.llm.tables import scratch_dir, written
 
 CAPACITY = 1 << 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -83,7 +82,7 @@ def find_duplicates(docs: DataFrame, path: str | None = None, capacity: int = CA
     doc_id stays. Null texts equal empty ones. A row without a doc_id stays only if no equal text has one. Rows
     with the same doc_id and text stay together. An empty table gives an empty result.
     """
-    path = path or new_work_dir(docs.sparkSession, "text-index")
+    path = path or scratch_dir(docs.sparkSession, "text-index")
     build_index(docs, path, capacity)
     text = normalised(F.col("text"))
     probes = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.sha2(text, 256).alias("text_sha256"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.llm.tables import with_running_start, written
+from nightledger.llm.tables import free_name, numbered_rows, settled, with_running_start, written
 
 WEIGHTS = (5, 2, 1)
 ROUNDS = 3
@@ -47,17 +47,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, rounds:
     return timed.select("source", "source_size", "weight", served.alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, rounds: int = ROUNDS, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, rounds: int = ROUNDS, seed: int = 7,
+                carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per document with the copies the mix takes of it.
 
     Columns: doc_id, text_key, size, source, source_size, target, taken (words over all copies) and copies:
     an array of (round, finish, words), where ``finish`` is the virtual finish time. The copy at which a
     source's share ends is cut there. Queues are shuffled by a seeded hash, so reruns agree; equal rows are
     served one after the other. Null and empty texts have no words and are never taken; an empty table gives
-    an empty result.
+    an empty result. Columns named in ``carried`` are passed on.
     """
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("text_key"))
+    sized = written(docs.select(*carried, "doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("text_key"))
                     .withColumn("block", F.shiftrightunsigned("text_key", 64 - BLOCK_BITS).cast("int")), "mix-sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, rounds)
     queued = with_running_start(sized, "size", "block", [F.col("text_key"), F.col("doc_id")], group="source")
@@ -72,24 +73,25 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, rounds: int
     turns = F.transform(F.sequence(F.lit(0), F.lit(rounds - 1)), copy)
     served = served.withColumn("copies", F.filter(turns, lambda c: c["words"] > 0))
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
-    return served.select("doc_id", "text_key", "size", "source", "source_size", "target", taken.alias("taken"), "copies")
+    return served.select(*carried, "doc_id", "text_key", "size", "source", "source_size", "target", taken.alias("taken"), "copies")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, once per copy taken, sorted by virtual finish time.
 
-    A cut copy keeps its text up to the last word taken. Columns are those of ``docs``.
+    A cut copy keeps its text up to the last word taken. Columns are those of ``docs``, whatever their names; each of
+    several equal rows has its own share.
     """
-    seed = options.get("seed", 7)
-    plan = (mix_sources(docs, **options).where("taken > 0")
-            .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("size").alias("_size"),
-                    F.col("copies").alias("_copies")).dropDuplicates(["_id", "_key"]))
-    keyed = docs.withColumn("_row_key", F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]))
-    copies = keyed.join(plan, keyed["_row_key"].eqNullSafe(F.col("_key")) & docs["doc_id"].eqNullSafe(F.col("_id")))
-    copies = copies.withColumn("_copy", F.explode("_copies"))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(PIECE), F.lit(0)), F.lit(1), F.col("_copy.words").cast("int")), "")
-    copies = copies.withColumn("text", F.when(F.col("_copy.words") < F.col("_size"), cut).otherwise(F.col("text")))
+    rows, number = numbered_rows(docs)
+    plan = settled(docs.sparkSession, "mix-plan", lambda: mix_sources(rows.select(number, "doc_id", "text", "source"), carried=(number,), **options)
+                   .where("taken > 0").select(number, "text_key", "size", "copies"))
+    copy = free_name(docs, "copy")
+    taken = plan.select(F.col(number), F.explode(F.transform("copies", lambda c: F.struct(
+        c["finish"].alias("finish"), F.col("text_key").alias("key"), c["words"].alias("words"), (c["words"] < F.col("size")).alias("cut")))).alias(copy))
+    copies = rows.join(taken, number)
+    begun = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(PIECE), F.lit(0)), F.lit(1), F.col(copy)["words"].cast("int")), "")
+    copies = copies.withColumn("text", F.when(F.col(copy)["cut"], begun).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        copies = copies.withColumn("n_chars", F.when(F.col("_copy.words") < F.col("_size"), F.length("text").cast(docs.schema["n_chars"].dataType))
-                                   .otherwise(F.col("n_chars")))
-    return copies.repartitionByRange("_copy.finish").sortWithinPartitions("_copy.finish", "_key").select(*docs.columns)
+        copies = copies.withColumn("n_chars", F.when(F.col(copy)["cut"], F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    order = [F.col(copy)["finish"], F.col(copy)["key"]]
+    return copies.repartitionByRange(order[0]).sortWithinPartitions(*order).select(*docs.columns)

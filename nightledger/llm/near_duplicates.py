@@ -1,7 +1,8 @@
 """Groups of near-identical documents by order MinHash.
 
-Each sketch hashes a text's occurrence-labelled three-word shingles, takes the two smallest and keeps them in
-text order, so texts share a sketch when they agree in the order of their words, not only in their set. Texts
+Each sketch hashes a text's occurrence-labelled three-word shingles, takes the smallest of its first and of its last
+part and keeps them in text order, so texts share a sketch when they agree in the order of their words from beginning
+to end, not only in their set or in one passage. Texts
 that share a sketch are compared by banded alignment of their five-word shingles; those of a similarity of at
 least 0.8 are linked, and linked texts form a group.
 
@@ -23,10 +24,12 @@ from nightledger.llm.shingles import SHINGLE, labelled_shingles, mixed, text_gro
 from nightledger.llm.tables import written
 
 # At a similarity of 0.8 the shared words may lie in runs of five, each with three of the short shingles. Then the
-# texts have 32 % of their short shingles in common, and share one of the sketches with 99.9 % probability.
+# texts have a third of their short shingles in common, and share one of the sketches with 99.6 % probability.
 SKETCHED = 3
-SKETCHES = 64
-KEPT = 2
+SKETCHES = 48
+# The parts of a text that a sketch looks at are its first and last third, but at least so many shingles.
+PARTS = 3
+LEAST_PART = 24
 SIMILARITY = 0.8
 # 64-bit numbers that hold a text's odd words.
 ODD = 4
@@ -34,24 +37,26 @@ ODD = 4
 MORE = 4
 
 
-def order_sketches(shingles: np.ndarray, sketches: int = SKETCHES, kept: int = KEPT) -> np.ndarray:
-    """One 64-bit value per sketch: the ``kept`` smallest shingles under its hash, combined in text order."""
+def order_sketches(shingles: np.ndarray, sketches: int = SKETCHES) -> np.ndarray:
+    """One 64-bit value per sketch: the smallest shingle of the text's first and of its last part, in text order.
+
+    A passage that many unlike texts share lies in one part of most of them, so it doesn't bring them together; near
+    copies agree in both. In a short text the parts overlap, up to the whole text.
+    """
     seeds = mixed(np.arange(1, 2 * sketches + 1, dtype=np.uint64))
-    if len(shingles) > kept:
-        # 32 bits are enough to choose by, and quicker
-        low, factors, offsets = (x.astype(np.uint32) for x in (shingles, seeds[:sketches] | np.uint64(1), seeds[sketches:]))
-        hashed = low[None, :] * factors[:, None]
-        hashed += offsets[:, None]
-        every, chosen = np.arange(sketches), np.empty((sketches, kept), np.int64)
-        for i in range(kept):
-            chosen[:, i] = hashed.argmin(axis=1)
-            hashed[every, chosen[:, i]] = np.iinfo(np.uint32).max
-        chosen.sort(axis=1)
-    else:
-        chosen = np.tile(np.arange(len(shingles)), (sketches, 1))
+    size = max(-(-len(shingles) // PARTS), min(len(shingles), LEAST_PART))
+    # 32 bits are enough to choose by, and quicker
+    low, factors, offsets = shingles.astype(np.uint32), (seeds | np.uint64(1)).astype(np.uint32), (seeds >> np.uint64(32)).astype(np.uint32)
+    chosen = np.empty((2, sketches), np.int64)
+    for part, begin in enumerate((0, len(shingles) - size)):
+        own = slice(part * sketches, (part + 1) * sketches)
+        hashed = low[None, begin:begin + size] * factors[own, None]
+        hashed += offsets[own, None]
+        chosen[part] = begin + hashed.argmin(axis=1)
+    chosen.sort(axis=0)
     out = seeds[:sketches].copy()
-    for column in chosen.T:
-        out = mixed(out + shingles[column])
+    for places in chosen:
+        out = mixed(out + shingles[places])
     return out
 
 

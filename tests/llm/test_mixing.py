@@ -47,3 +47,12 @@ def test_mixed_documents_hold_the_words_taken(documents):
         words[r["doc_id"]] = words.get(r["doc_id"], 0) + len(re.findall(r"[^\x20\x09-\x0D]+", r["text"]))
     assert words == {i: n for (i, _), n in plan.items() if n}
     assert mixing.mixed_documents(documents([])).count() == 0
+
+
+def test_repeated_rows_each_have_their_share(spark):
+    """Made up: repeated rows, and columns named like those that the mix adds."""
+    rows = [(1, "one two three", "a", 0, 0, 0)] * 4 + [(2, "four five", "b", 1, 1, 1)] * 3 + [(None, "six", "b", 2, 2, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copy int, row_number int, file_path int")
+    mixed = mixing.mixed_documents(docs)
+    words = sum(len(r["text"].split()) for r in mixed.collect())
+    assert words == sum(r["taken"] for r in mixing.mix_sources(docs).collect()) and mixed.columns == docs.columns
