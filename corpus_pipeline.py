@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.llm import exact_duplicates, mixing, near_duplicates, packing, quality, queries
-from nightledger.llm.tables import read_source, written
+from nightledger.llm.tables import numbered_rows, read_source, settled, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,12 +21,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the largest doc_id."""
-    return _without_copies(docs, exact_duplicates.find_duplicates, F.col("doc_id").asc_nulls_first())
+    return _without_copies(docs, exact_duplicates.find_duplicates, "keep_id", lambda doc_id, row: F.max(F.struct(doc_id, row)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near-identical documents, keep the one with the smallest doc_id."""
-    return _without_copies(docs, near_duplicates.group_near_duplicates, F.col("doc_id").asc_nulls_last())
+    return _without_copies(docs, near_duplicates.group_near_duplicates, "group_id",
+                           lambda doc_id, row: F.min(F.struct(doc_id.isNull(), doc_id, row)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,16 +40,22 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack_documents(docs, queries.tokenizer_file(queries.BYTE_TOKENIZER), queries.BYTE_END)
 
 
-def _without_copies(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], order: Column) -> DataFrame:
-    """Drop exactly the rows that ``judge`` doesn't keep, also where a doc_id is missing or repeats.
+def _without_copies(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], group: str,
+                    best: Callable[[Column, Column], Column]) -> DataFrame:
+    """Keep one row of each group that ``judge`` finds, also where a doc_id is missing or repeats.
 
-    Rows are judged by a number of their own, which rises in the given order of doc_id.
+    Rows are judged by a number of their own; ``best`` aggregates a group's doc_ids and row numbers to the row that stays.
     """
-    by = [order, F.xxhash64("text").asc()]
-    rows = written(docs.repartitionByRange(*by).sortWithinPartitions(*by).withColumn(
-        "_row", F.monotonically_increasing_id()), "pipeline-rows")
-    judged = judge(rows.select(F.col("_row").alias("doc_id"), "text"))
-    return rows.join(judged.where("not kept").select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
+    rows, number = numbered_rows(docs)
+
+    def dropped() -> DataFrame:
+        judged = judge(rows.select(F.col(number).alias("doc_id"), "text"))
+        members = judged.where("group_size > 1").select(F.col("doc_id").alias("member"), F.col(group).alias("group"))
+        named = members.join(rows.select(F.col(number).alias("member"), "doc_id"), "member")
+        kept = named.groupBy("group").agg(best(F.col("doc_id"), F.col("member"))["member"].alias("member"))
+        return members.join(kept, "member", "left_anti").select(F.col("member").alias(number))
+
+    return rows.join(settled(docs.sparkSession, "dropped-rows", dropped), number, "left_anti").drop(number)
 
 
 STAGES = [
