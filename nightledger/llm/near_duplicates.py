@@ -188,24 +188,28 @@ def _compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 def near_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (text_key, center) between different texts of ``texts`` that are near-identical.
 
-    The texts of a bucket (one sketch value) elect a center, which meets the whole bucket. Those that are still in no
+    The texts of a bucket (one sketch value) elect a center, which meets the whole bucket: the text that meets most
+    others over all its buckets, since the original of many copies is closer to them than they are to each other. Those that are still in no
     group with a center elect more of them, ``MORE`` times as many in each pass, until every group in the bucket had
     one. So strangers in a bucket are all compared in a few passes, near copies with few of their texts. Texts that
     are linked through others are not compared again.
     """
     entries = texts.select("text_key", F.posexplode("sketches").alias("sketch", "value")).select(
         F.xxhash64("sketch", "value").alias("bucket"), "text_key")
-    shared = written(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), "near-buckets")
-    members = written(entries.join(shared, "bucket").join(texts.select("text_key", "look"), "text_key").select(
+    shared = written(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "near-buckets")
+    met = written(entries.join(shared, "bucket"), "near-entries")
+    company = met.groupBy("text_key").agg(F.sum("n").alias("company"))
+    looks = texts.join(company, "text_key").select("text_key", F.struct("company", "look.words", "look.odd").alias("look"))
+    members = written(met.join(looks, "text_key").select(
         "bucket", "text_key", "look", F.col("text_key").alias("root"), F.lit(False).alias("elected")), "near-members")
     shingles = _shingle_table(docs, texts.join(members.select("text_key").distinct(), "text_key", "left_semi").select("doc_id"))
     links = texts.sparkSession.createDataFrame([], "text_key binary, center binary")
     met, cells = links, 1
     while True:
-        waiting = members.groupBy("bucket", "root").agg(F.max("elected").alias("served"), F.min(F.struct(
-            "text_key", "look", "root")).alias("first")).where("not served")
+        waiting = members.groupBy("bucket", "root").agg(F.max("elected").alias("served"), F.max(F.struct(
+            "look.company", "text_key", "look", "root")).alias("first")).where("not served")
         cell = F.pmod(F.xxhash64("root", F.lit(cells)), F.lit(cells))
-        centers = written(waiting.groupBy("bucket", cell.alias("cell")).agg(F.min("first").alias("first")).select(
+        centers = written(waiting.groupBy("bucket", cell.alias("cell")).agg(F.max("first").alias("first")).select(
             "bucket", F.col("first.text_key").alias("center"), F.col("first.look").alias("center_look"),
             F.col("first.root").alias("center_root")), "near-centers")
         if centers.isEmpty():
