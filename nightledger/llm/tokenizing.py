@@ -38,20 +38,8 @@ def chunk_pattern(spec: dict) -> re.Pattern | None:
     return None
 
 
-class Remembered(dict):
-    """Values of chunks. A chunk is valued when it is first looked up, unless ``older`` still has its value."""
-
-    def __init__(self, value, older: dict):
-        super().__init__()
-        self.value, self.older, self.held = value, older, 0
-
-    def __missing__(self, chunk: str):
-        found = self.older.get(chunk)
-        if found is None:
-            found = self.value(chunk)
-        self[chunk] = found
-        self.held += len(chunk)
-        return found
+# Characters of text whose new chunks are encoded in one call.
+TOGETHER = 2_000_000
 
 
 class ChunkEncoder:
@@ -74,31 +62,44 @@ class ChunkEncoder:
         self.pattern = chunk_pattern(parsed)
         self.whole = [t["content"] for t in parsed.get("added_tokens", [])]
         self.remember = remember // 2
-        self.known = Remembered(self.chunk_value, {})
+        self.known: dict = {}
+        self.older: dict = {}
+        self.held = 0
 
-    def chunk_ids(self, chunk: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids
+    def values(self, chunks: list[str]) -> list:
+        """Encode chunks in one call of the library."""
+        return [self.value(found.ids) for found in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
     def value(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
-    def chunk_value(self, chunk: str):
-        return self.value(self.chunk_ids(chunk))
-
     def combine(self, values):
         return b"".join(values)
 
     def encode(self, texts: list[str]) -> list:
-        """One value per text."""
-        return [self._encode(text) for text in texts]
-
-    def _encode(self, text: str):
-        chunks = self.chunks(text)
-        if len(chunks) == 1:
-            return self.chunk_value(text)
-        out = self.combine(map(self.known.__getitem__, chunks))
-        if self.known.held > self.remember:
-            self.known = Remembered(self.chunk_value, dict(self.known))
+        """One value per text. Chunks not seen before are encoded together, for about ``TOGETHER`` characters of text at a time."""
+        out, split, size = [], [], 0
+        for text in texts:
+            split.append(self.chunks(text))
+            size += len(text)
+            if size >= TOGETHER:
+                out += self._combined(split)
+                split, size = [], 0
+        return out + self._combined(split)
+
+    def _combined(self, split: list[list[str]]) -> list:
+        # a text that can't be cut is hardly met again, so it is not remembered
+        whole = [chunks[0] for chunks in split if len(chunks) == 1]
+        fresh = set().union(*[chunks for chunks in split if len(chunks) != 1]).difference(self.known)
+        again = {chunk: self.older[chunk] for chunk in fresh if chunk in self.older}
+        fresh = list(fresh.difference(again))
+        self.known.update(again)
+        self.known.update(zip(fresh, self.values(fresh)))
+        self.held += sum(map(len, fresh)) + sum(map(len, again))
+        alone = iter(self.values(whole))
+        out = [next(alone) if len(chunks) == 1 else self.combine(map(self.known.__getitem__, chunks)) for chunks in split]
+        if self.held > self.remember:
+            self.known, self.older, self.held = {}, self.known, 0
         return out
 
     def chunks(self, text: str) -> list[str]:
@@ -121,9 +122,10 @@ class ChunkCounter(ChunkEncoder):
         super().__init__(spec, remember)
         self.frequent = frequent or {}
 
-    def chunk_value(self, chunk: str) -> int:
-        found = self.frequent.get(chunk)
-        return len(self.chunk_ids(chunk)) if found is None else found
+    def values(self, chunks: list[str]) -> list[int]:
+        unknown = [chunk for chunk in chunks if chunk not in self.frequent]
+        counted = dict(zip(unknown, map(len, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False))))
+        return [self.frequent[chunk] if chunk in self.frequent else counted[chunk] for chunk in chunks]
 
     def combine(self, values) -> int:
         return sum(values)
