@@ -19,8 +19,9 @@ report history itself.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions import full_name, midnight
@@ -102,6 +103,57 @@ def report_history(fact: DataFrame, segments: DataFrame, first_listed: DataFrame
         F.explode(F.sequence("d0", "d1")).alias("report_dt"))
 
 
+def findings(fact: DataFrame, segments: DataFrame, first_listed: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Findings as unbroken spans of report days, with what began and ended them; the inputs are those of ``rule_spans``.
+
+    A fact row is judged once per profile segment of its card, however many days that holds. Columns: trans_id,
+    event_dt, event_type, passport, fio, phone, d0 and d1 (first and last day), cause (why the finding is new on
+    ``d0``: ``transaction``, ``master_data``, ``listing`` or ``expiry``; NULL if it stood the same the day before) and
+    lost (whether it is gone, or different, on the day after ``d1``). Neighbouring segments tell both, so no row meets
+    its other spans.
+    """
+    lp = first_listed.select(F.col("passport_num").alias("_lp"), "first_listed")
+    values = ["passport_num", "passport_valid_to", "valid_to", "fio", "phone", "first_listed"]
+    by_card = Window.partitionBy("card_num").orderBy("seg_from")
+    seg = segments.join(lp, F.col("passport_num") == F.col("_lp"), "left").select("card_num", "seg_from", "seg_until", F.struct(*values).alias("_now"))
+    seg = seg.select("*", F.when(F.lag("seg_until").over(by_card) == F.col("seg_from"), F.lag("_now").over(by_card)).alias("_before"),
+                     F.when(F.lead("seg_from").over(by_card) == F.col("seg_until"), F.lead("_now").over(by_card)).alias("_after"))
+    rows = fact.select("trans_id", "trans_date", "card_num", "load_dt").join(seg, "card_num")
+    start = F.greatest("seg_from", "load_dt", F.lit(first_day))
+    end = F.least(F.date_sub("seg_until", 1), F.lit(last_day))
+
+    def breaks(rule: str, state: str, day: Column) -> Column:
+        """Whether the row breaks a rule on a day, with the profile in ``state``."""
+        value = F.col(state)
+        if rule == CONTRACT_RULE:
+            return F.coalesce(F.col("trans_date") > midnight(value["valid_to"]), F.lit(False))
+        return F.coalesce(value["passport_valid_to"] < day, F.lit(False)) | F.coalesce(value["first_listed"] <= day, F.lit(False))
+
+    def same(state: str, names: tuple[str, ...]) -> Column:
+        return reduce(lambda a, b: a & b, [F.col("_now")[n].eqNullSafe(F.col(state)[n]) for n in names])
+
+    def span(rule: str) -> Column:
+        begin = start
+        if rule == PASSPORT_RULE:
+            # ``least`` and ``greatest`` skip NULLs
+            begin = F.greatest(start, F.least(F.date_add(F.col("_now")["passport_valid_to"], 1), F.col("_now")["first_listed"]))
+        matched = ("valid_to",) if rule == CONTRACT_RULE else ("passport_num", "passport_valid_to")
+        turned = (begin == F.col("seg_from")) & (begin > F.col("load_dt")) & (begin > F.lit(first_day))
+        stood = turned & breaks(rule, "_before", F.date_sub(begin, 1))
+        shown = ("passport_num", "fio", "phone")
+        cause = (F.when(stood & same("_before", shown), F.lit(None)).when(F.col("load_dt") == begin, F.lit("transaction"))
+                 .when(stood | (turned & ~same("_before", matched)), F.lit("master_data"))
+                 .when((F.col("_now")["first_listed"] == begin) if rule == PASSPORT_RULE else F.lit(False), F.lit("listing"))
+                 .otherwise(F.lit("expiry")))
+        lost = (end < F.lit(last_day)) & ~(breaks(rule, "_after", F.date_add(end, 1)) & same("_after", shown))
+        return F.when((begin <= end) & breaks(rule, "_now", end), F.struct(
+            F.lit(rule).alias("event_type"), begin.alias("d0"), end.alias("d1"), cause.alias("cause"), lost.alias("lost")))
+
+    found = rows.select("trans_id", F.col("trans_date").alias("event_dt"), F.col("_now")["passport_num"].alias("passport"), F.col("_now")["fio"].alias("fio"),
+                        F.col("_now")["phone"].alias("phone"), F.explode(F.array_compact(F.array(span(CONTRACT_RULE), span(PASSPORT_RULE)))).alias("_span"))
+    return found.select("trans_id", "event_dt", "_span.event_type", "passport", "fio", "phone", "_span.d0", "_span.d1", "_span.cause", "_span.lost")
+
+
 def judge_as_of_load(rows: DataFrame, segments: DataFrame, first_listed: DataFrame) -> DataFrame:
     """Each row (with ``load_dt``) with the rule codes it breaks as of its own load date.
 

@@ -11,6 +11,7 @@ from nightledger.operators import fraud, history
 from nightledger.plans.defaults import FIRST_DAY, LOAD_DAY, REPORT_DAY, STAGE_DAY
 from nightledger.plans.replay import WarehouseReplay
 from nightledger.schemas import CONTRACT_RULE, PASSPORT_RULE
+from nightledger.session import new_work_dir, written_table
 
 
 def enrich_transactions(spark: SparkSession, source_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
@@ -156,6 +157,25 @@ def fraud_report_history(spark: SparkSession, source_dir: str, first_day: dt.dat
     return _history(spark, source_dir, first_day, last_day)
 
 
+def maintain_fraud_report(spark: SparkSession, source_dir: str, first_day: dt.date = FIRST_DAY, last_day: dt.date = REPORT_DAY,
+                          report_dir: str | None = None) -> DataFrame:
+    """What each day's report adds to the day before and what it drops, with the cause of every change.
+
+    Below ``report_dir`` (a new folder under the shared folder by default), ``findings`` keeps each finding once with
+    the days over which it stands unchanged, and ``rep_fraud/report_dt=<day>`` holds each day's full report.
+    """
+    wh, target = WarehouseReplay(spark, source_dir), report_dir or new_work_dir(spark, "fraud-report")
+    found = history.findings(wh.fact_transactions(last_day), *wh.judging_inputs(last_day), first_day, last_day)
+    found = written_table(found, f"{target}/findings")
+    reports = found.select("event_dt", "passport", "fio", "phone", "event_type", F.explode(F.sequence("d0", "d1")).alias("report_dt"))
+    fraud.checked_widths(reports).hint("rebalance", "report_dt").write.mode("overwrite").partitionBy("report_dt").parquet(f"{target}/rep_fraud")
+    added = F.when(F.col("cause").isNotNull(), F.struct(F.col("d0").alias("report_dt"), F.lit("added").alias("change"), F.col("cause").alias("why")))
+    removed = F.when(F.col("lost"), F.struct(F.date_add("d1", 1).alias("report_dt"), F.lit("removed").alias("change"), F.lit("master_data").alias("why")))
+    changes = found.withColumn("_change", F.explode(F.array_compact(F.array(added, removed))))
+    return changes.select("_change.report_dt", "_change.change", "trans_id", "event_dt", "event_type", "passport", "fio", "phone",
+                          F.col("_change.why").alias("cause"))
+
+
 def fraud_summary_by_day(spark: SparkSession, source_dir: str, first_day: dt.date = FIRST_DAY,
                          last_day: dt.date = REPORT_DAY) -> DataFrame:
     """Report rows per report date and event type over the report history."""
