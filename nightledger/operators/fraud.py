@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions import full_name, midnight, width
+from nightledger.operators.heavy_keys import spread_join
 from nightledger.schemas import CONTRACT_RULE, PASSPORT_RULE, REPORT_WIDTHS
 
 ENRICHED_COLUMNS = ["trans_id", "trans_date", "amt", "card_num", "account_num", "valid_to", "client_id",
@@ -52,9 +53,9 @@ def with_listing(profiles: DataFrame, listed: DataFrame) -> DataFrame:
             .drop("_listed_passport"))
 
 
-def enrich(fact: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each fact row with its card profile; fact rows matching nothing are kept."""
-    return fact.join(profiles, "card_num", "left")
+def enrich(fact: DataFrame, profiles: DataFrame, busy_cards: list[str] | None = None) -> DataFrame:
+    """Each fact row with its card profile; fact rows matching nothing are kept. Rows of ``busy_cards`` are spread."""
+    return spread_join(fact, profiles, "card_num", busy_cards or [], "left")
 
 
 def _day(day: dt.date | Column) -> Column:

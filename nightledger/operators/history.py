@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions import full_name, midnight
 from nightledger.operators import fraud
+from nightledger.operators.heavy_keys import spread_join
 from nightledger.schemas import CONTRACT_RULE, PASSPORT_RULE
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -70,15 +71,15 @@ def profile_segments(card_versions: DataFrame, account_versions: DataFrame,
 
 
 def rule_spans(fact: DataFrame, segments: DataFrame, first_listed: DataFrame,
-               first_day: dt.date, last_day: dt.date) -> DataFrame:
+               first_day: dt.date, last_day: dt.date, busy_cards: list[str] | None = None) -> DataFrame:
     """The report days, ``d0`` to ``d1``, on which each fact row breaks a rule; one row per unbroken span.
 
     ``fact`` carries ``load_dt``; ``first_listed`` maps a passport to the first
-    day it counts as blacklisted.
+    day it counts as blacklisted. Rows of ``busy_cards`` are spread over tasks.
     """
     lp = first_listed.select(F.col("passport_num").alias("_lp"), "first_listed")
     seg = segments.join(lp, F.col("passport_num") == F.col("_lp"), "left").drop("_lp")
-    rows = fact.select("trans_id", "trans_date", "card_num", "load_dt").join(seg, "card_num")
+    rows = spread_join(fact.select("trans_id", "trans_date", "card_num", "load_dt"), seg, "card_num", busy_cards or [])
     lo = F.greatest(F.col("seg_from"), F.col("load_dt"), F.lit(first_day))
     hi = F.least(F.date_sub(F.col("seg_until"), 1), F.lit(last_day))
     expiry_start = F.date_add(F.col("passport_valid_to"), 1)
@@ -96,14 +97,15 @@ def rule_spans(fact: DataFrame, segments: DataFrame, first_listed: DataFrame,
 
 
 def report_history(fact: DataFrame, segments: DataFrame, first_listed: DataFrame,
-                   first_day: dt.date, last_day: dt.date) -> DataFrame:
+                   first_day: dt.date, last_day: dt.date, busy_cards: list[str] | None = None) -> DataFrame:
     """Report rows of every day from ``first_day`` to ``last_day``; the inputs are those of ``rule_spans``."""
-    return rule_spans(fact, segments, first_listed, first_day, last_day).select(
+    return rule_spans(fact, segments, first_listed, first_day, last_day, busy_cards).select(
         F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"), "fio", "phone", "event_type",
         F.explode(F.sequence("d0", "d1")).alias("report_dt"))
 
 
-def findings(fact: DataFrame, segments: DataFrame, first_listed: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+def findings(fact: DataFrame, segments: DataFrame, first_listed: DataFrame, first_day: dt.date, last_day: dt.date,
+             busy_cards: list[str] | None = None) -> DataFrame:
     """Findings as unbroken spans of report days, with what began and ended them; the inputs are those of ``rule_spans``.
 
     A fact row is judged once per profile segment of its card, however many days that holds. Columns: trans_id,
@@ -118,7 +120,7 @@ def findings(fact: DataFrame, segments: DataFrame, first_listed: DataFrame, firs
     seg = segments.join(lp, F.col("passport_num") == F.col("_lp"), "left").select("card_num", "seg_from", "seg_until", F.struct(*values).alias("_now"))
     seg = seg.select("*", F.when(F.lag("seg_until").over(by_card) == F.col("seg_from"), F.lag("_now").over(by_card)).alias("_before"),
                      F.when(F.lead("seg_from").over(by_card) == F.col("seg_until"), F.lead("_now").over(by_card)).alias("_after"))
-    rows = fact.select("trans_id", "trans_date", "card_num", "load_dt").join(seg, "card_num")
+    rows = spread_join(fact.select("trans_id", "trans_date", "card_num", "load_dt"), seg, "card_num", busy_cards or [])
     start = F.greatest("seg_from", "load_dt", F.lit(first_day))
     end = F.least(F.date_sub("seg_until", 1), F.lit(last_day))
 

@@ -53,9 +53,11 @@ def reject_rate_by_city(spark: SparkSession, source_dir: str, day: dt.date = LOA
     """Share of rejected operations per terminal city and operation type."""
     wh = WarehouseReplay(spark, source_dir)
     cities = wh.dimension("terminals", day).select("terminal_id", "terminal_city")
-    joined = wh.fact_transactions(day).join(cities, F.col("terminal") == F.col("terminal_id"), "left")
-    return (joined.groupBy("terminal_city", "oper_type")
-            .agg(F.count(F.lit(1)).alias("n_tx"), F.count_if(is_reject(F.col("oper_result"))).alias("n_reject"))
+    # counted per terminal first, so a busy one is a few rows when it meets its city
+    per_terminal = wh.fact_transactions(day).groupBy("terminal", "oper_type").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(is_reject(F.col("oper_result"))).alias("_r"))
+    return (per_terminal.join(cities, F.col("terminal") == F.col("terminal_id"), "left").groupBy("terminal_city", "oper_type")
+            .agg(F.sum("_n").alias("n_tx"), F.sum("_r").alias("n_reject"))
             .withColumn("reject_rate", F.col("n_reject") / F.col("n_tx")))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators import card_series, fraud, history
+from nightledger.operators.heavy_keys import heavy_keys, spread_join
 from nightledger.plans.defaults import FIRST_DAY, REPORT_DAY
 from nightledger.plans.fraud import expired_passports_as_of
 from nightledger.plans.replay import WarehouseReplay
@@ -26,7 +27,9 @@ def distant_cities_fraud_rule(spark: SparkSession, source_dir: str, day: dt.date
     wh = WarehouseReplay(spark, source_dir)
     cities = wh.dimension("terminals", day).select(
         F.col("terminal_id").alias("terminal"), F.col("terminal_city").alias("city"))
-    used = wh.fact_transactions(day).join(cities, "terminal").select("trans_id", "card_num", "trans_date", "city")
+    busy = heavy_keys(wh.table("card_transactions"), F.col("terminal"))
+    lines = wh.fact_transactions(day).select("trans_id", "card_num", "trans_date", "terminal")
+    used = spread_join(lines, cities, "terminal", busy).select("trans_id", "card_num", "trans_date", "city")
     return _with_client(wh, card_series.distant_cities(used), day, CITIES_RULE)
 
 
@@ -41,7 +44,7 @@ def fraud_alert_history(spark: SparkSession, source_dir: str, first_day: dt.date
                         last_day: dt.date = REPORT_DAY) -> DataFrame:
     """Per transaction and rule, the first and last report day that flagged it."""
     wh = WarehouseReplay(spark, source_dir)
-    spans = history.rule_spans(wh.fact_transactions(last_day), *wh.judging_inputs(last_day), first_day, last_day)
+    spans = history.rule_spans(wh.fact_transactions(last_day), *wh.judging_inputs(last_day), first_day, last_day, wh.busy_cards)
     return spans.groupBy("trans_id", "event_type").agg(
         F.min("d0").alias("first_report_dt"), F.max("d1").alias("last_report_dt"))
 

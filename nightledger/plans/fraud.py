@@ -107,9 +107,10 @@ def fraud_by_terminal_city(spark: SparkSession, source_dir: str, day: dt.date =
     wh = WarehouseReplay(spark, source_dir)
     per_rule = wh.enriched(day).select("terminal", "amt", F.explode(fraud.rule_codes(day)).alias("event_type"))
     cities = wh.dimension("terminals", day).select("terminal_id", "terminal_city")
-    return (per_rule.join(cities, F.col("terminal") == F.col("terminal_id"), "left")
+    per_terminal = per_rule.groupBy("terminal", "event_type").agg(F.count(F.lit(1)).alias("_n"), F.sum("amt").alias("_a"))
+    return (per_terminal.join(cities, F.col("terminal") == F.col("terminal_id"), "left")
             .groupBy("terminal_city", "event_type")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("amt").cast("decimal(18,3)").alias("amt_total")))
+            .agg(F.sum("_n").alias("n_rows"), F.sum("_a").cast("decimal(18,3)").alias("amt_total")))
 
 
 def blacklisted_passports_without_client(spark: SparkSession, source_dir: str,
@@ -135,10 +136,10 @@ def orphan_references(spark: SparkSession, source_dir: str, day: dt.date = LOAD_
     clients = wh.dimension("clients", day)
 
     def orphans(kind: str, refs: DataFrame, col: str, targets: DataFrame, key: str) -> DataFrame:
-        missing = (refs.where(F.col(col).isNotNull()).select(F.col(col).alias("_ref"))
-                   .join(targets.select(F.col(key).alias("_ref")), "_ref", "left_anti"))
-        return missing.agg(F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("n_rows"),
-                           F.count_distinct("_ref").alias("n_values"))
+        counted = refs.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
+        missing = counted.join(targets.select(F.col(key).alias("_ref")), "_ref", "left_anti")
+        return missing.agg(F.lit(kind).alias("kind"), F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"),
+                           F.count(F.lit(1)).alias("n_values"))
 
     return (orphans("transaction_card", fact, "card_num", cards, "card_num")
             .unionByName(orphans("card_account", cards, "account_num", accounts, "account_num"))
@@ -148,7 +149,7 @@ def orphan_references(spark: SparkSession, source_dir: str, day: dt.date = LOAD_
 def _history(spark: SparkSession, source_dir: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
     wh = WarehouseReplay(spark, source_dir)
     segments, listed = wh.judging_inputs(last_day)
-    return history.report_history(wh.fact_transactions(last_day), segments, listed, first_day, last_day)
+    return history.report_history(wh.fact_transactions(last_day), segments, listed, first_day, last_day, wh.busy_cards)
 
 
 def fraud_report_history(spark: SparkSession, source_dir: str, first_day: dt.date = FIRST_DAY,
@@ -165,7 +166,7 @@ def maintain_fraud_report(spark: SparkSession, source_dir: str, first_day: dt.da
     the days over which it stands unchanged, and ``rep_fraud/report_dt=<day>`` holds each day's full report.
     """
     wh, target = WarehouseReplay(spark, source_dir), report_dir or new_work_dir(spark, "fraud-report")
-    found = history.findings(wh.fact_transactions(last_day), *wh.judging_inputs(last_day), first_day, last_day)
+    found = history.findings(wh.fact_transactions(last_day), *wh.judging_inputs(last_day), first_day, last_day, wh.busy_cards)
     found = written_table(found, f"{target}/findings")
     reports = found.select("event_dt", "passport", "fio", "phone", "event_type", F.explode(F.sequence("d0", "d1")).alias("report_dt"))
     fraud.checked_widths(reports).hint("rebalance", "report_dt").write.mode("overwrite").partitionBy("report_dt").parquet(f"{target}/rep_fraud")

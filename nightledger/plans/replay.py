@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from nightledger.functions import midnight, run_time
 from nightledger.operators import dimensions as dims
 from nightledger.operators import facts, fraud, history, staging
+from nightledger.operators.heavy_keys import heavy_keys
 from nightledger.sources.tables import read_table
 
 DIMENSIONS = {"terminals": dims.TERMINALS, "cards": dims.CARDS, "accounts": dims.ACCOUNTS,
@@ -46,6 +47,11 @@ class WarehouseReplay:
     def fact_transactions(self, through: dt.date | None = None) -> DataFrame:
         return facts.transaction_fact(self.valid_lines, through)
 
+    @cached_property
+    def busy_cards(self) -> list[str]:
+        """Cards that hold a large share of all lines, counted over the raw card numbers alone."""
+        return heavy_keys(self.table("card_transactions"), F.rtrim("card_num"))
+
     # --------------------------------------------------------------- blacklist
     @cached_property
     def checked_blacklist(self) -> DataFrame:
@@ -104,7 +110,7 @@ class WarehouseReplay:
         return segments, listed
 
     def enriched(self, day: dt.date) -> DataFrame:
-        return fraud.enrich(self.fact_transactions(day), self.profiles(day))
+        return fraud.enrich(self.fact_transactions(day), self.profiles(day), self.busy_cards)
 
     def report(self, day: dt.date) -> DataFrame:
         return fraud.report_rows(self.enriched(day), day)
