@@ -66,6 +66,22 @@ def test_fingerprints_share_anchors_wherever_a_passage_stands(spark):
     assert found[0] > 0.9 and found[1:] == [1.0, 0.0]
 
 
+def test_shared_passages_are_located_in_long_texts(documents):
+    draw = random.Random(9)
+    words = lambda n: [f"w{draw.randrange(10 ** 6)}" for _ in range(n)]
+    passage, line = words(64), words(30)
+    texts = {1: words(20_000), 2: words(20_000), 3: words(500), 4: line + words(40), 5: words(10) + line}
+    for i, at in ((1, 12_345), (2, 777), (3, 100)):
+        texts[i][at:at] = passage
+    rows = [(i, " ".join(t), "a") for i, t in texts.items()] + [(6, None, "a"), (7, "", "a"), (None, " ".join(passage), "a")]
+    found = {r["doc_id"]: tuple(r)[1:] for r in fingerprints.shared_passages(documents(rows)).collect()}
+    assert set(found) == {2, 3}
+    for i, at in ((2, 777), (3, 100)):
+        start, first_id, first_start, length = found[i]
+        assert first_id == 1 and start - at == first_start - 12_345 and 0 <= start - at <= 3 and 58 <= length <= 64
+    assert fingerprints.shared_passages(documents([])).count() == 0
+
+
 def test_quality_tells_held_out_texts_apart(spark, documents):
     draw = random.Random(1)
     good = lambda: " ".join(draw.choices(["the", "river", "runs", "under", "old", "stone", "bridges"], k=80))
