@@ -1,11 +1,11 @@
 """Fraud risk scores from card, account, client and terminal history (Spark ML).
 
-Label: the transaction is flagged by either rule on the report day. Features
-describe the operation (amount, hour, type, result, lateness), its card and
-terminal history (volume and reject share, as per-key aggregates joined back,
-so a hot card is never one task), the account contract (days left) and the
-client (passport days left, listing, age). A logistic regression is trained
-on files before ``holdout_from`` and scores the later files.
+Label: the transaction is flagged by either rule on the report day. The dates
+and listings that the rules themselves compare are no features; the model has
+to tell from the operation (amount, hour, type, result, lateness), the client's
+age, and what the same card and terminal did in files loaded on earlier days:
+volume, rejects, and findings as they were known then. A logistic regression is
+trained on files before ``holdout_from`` and scores the later files.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.operators import fraud
@@ -26,46 +26,54 @@ from nightledger.plans.replay import WarehouseReplay
 from nightledger.session import shared_dir
 
 HOLDOUT_FROM = dt.date(2025, 5, 22)
-FEATURES = ["amt_value", "hour", "rejected", "is_payment", "is_withdraw", "is_deposit", "lag_days",
-            "contract_days_left", "passport_days_left", "listed", "no_account", "no_client", "client_age",
-            "card_volume", "card_reject_share", "terminal_volume", "terminal_reject_share"]
+HISTORY = ["volume", "reject_share", "flagged_share", "unknown"]
+FEATURES = ["amt_size", "no_amt", "hour", "no_time", "rejected", "is_payment", "is_withdraw", "is_deposit", "lag_size", "no_account",
+            "no_client", "client_age", "no_age", *[f"{who}_{what}" for who in ("card", "terminal") for what in HISTORY]]
 
 
-def _clip(c: Column, bound: int = 400) -> Column:
-    return F.greatest(F.lit(-bound), F.least(F.lit(bound), F.coalesce(c, F.lit(bound)))).cast("double")
+def _size(c: Column) -> Column:
+    """Signed logarithm: keeps the order of all values without letting a few far ones dominate; NULL becomes 0."""
+    return F.coalesce(F.signum(c) * F.log1p(F.abs(c)), F.lit(0.0)).cast("double")
+
+
+def earlier_history(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Per key and load day, what the key's rows of earlier load days were: one row per key and day on which it appears.
+
+    ``rows`` has ``rejected`` and ``known`` (flagged as of its own load day). Days are counted up first, so the
+    window over a key holds one row per day however busy the key is.
+    """
+    days = rows.where(F.col(key).isNotNull()).groupBy(key, "load_dt").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rejected").alias("_r"), F.sum("known").alias("_k"))
+    before = Window.partitionBy(key).orderBy("load_dt").rowsBetween(Window.unboundedPreceding, -1)
+    n, r, k = (F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("_n", "_r", "_k"))
+    some = F.greatest(n, F.lit(1))
+    return days.select(key, "load_dt", F.log1p(n).alias(f"{name}_volume"), (r / some).alias(f"{name}_reject_share"),
+                       (k / some).alias(f"{name}_flagged_share"))
 
 
 def risk_features(wh: WarehouseReplay, day: dt.date) -> DataFrame:
     """One row per fact transaction through ``day`` with its features and label."""
-    enriched = wh.enriched(day).withColumn("label", (fraud.passport_rule(day) | fraud.contract_rule())
-                                           .cast("double"))
-    rejected = is_reject(F.col("oper_result")).cast("double")
-    cards = enriched.groupBy("card_num").agg(F.log1p(F.count(F.lit(1))).alias("card_volume"),
-                                             F.avg(rejected).alias("card_reject_share"))
-    terminals = enriched.groupBy("terminal").agg(F.log1p(F.count(F.lit(1))).alias("terminal_volume"),
-                                                 F.avg(rejected).alias("terminal_reject_share"))
+    flagged = lambda when: (fraud.passport_rule(when) | fraud.contract_rule()).cast("double")
+    rows = wh.enriched(day).withColumns({"label": flagged(day), "known": flagged(F.col("load_dt")),
+                                         "rejected": F.coalesce(is_reject(F.col("oper_result")).cast("double"), F.lit(0.0))})
     clients = wh.dimension("clients", day).select(F.col("client_id").alias("_cid"), "date_of_birth")
-    op_day = F.to_date("trans_date")
-    rows = (enriched.join(cards, "card_num", "left").join(terminals, "terminal", "left")
-            .join(clients, F.col("client_id") == F.col("_cid"), "left"))
-    return rows.select(
-        "trans_id", "trans_date", "card_num", "load_dt", "label",
-        F.coalesce(F.col("amt").cast("double"), F.lit(0.0)).alias("amt_value"),
-        F.coalesce(F.hour("trans_date"), F.lit(12)).cast("double").alias("hour"),
-        rejected.alias("rejected"),
+    joined = (rows.join(earlier_history(rows, "card_num", "card"), ["card_num", "load_dt"], "left")
+              .join(earlier_history(rows, "terminal", "terminal"), ["terminal", "load_dt"], "left")
+              .join(clients, F.col("client_id") == F.col("_cid"), "left"))
+    missing = lambda c: F.col(c).isNull().cast("double")
+    age = F.datediff(F.col("load_dt"), F.col("date_of_birth")) / F.lit(365.25)
+    history = [F.coalesce(F.col(f"{who}_{what}"), F.lit(0.0)).cast("double").alias(f"{who}_{what}")
+               for who in ("card", "terminal") for what in HISTORY[:-1]]
+    return joined.select(
+        "trans_id", "trans_date", "card_num", "load_dt", "label", "rejected",
+        _size(F.col("amt").cast("double")).alias("amt_size"), missing("amt").alias("no_amt"),
+        F.coalesce(F.hour("trans_date"), F.lit(0)).cast("double").alias("hour"), missing("trans_date").alias("no_time"),
         *[F.coalesce((F.col("oper_type") == F.lit(t)).cast("double"), F.lit(0.0)).alias(n)
           for t, n in [("PAYMENT", "is_payment"), ("WITHDRAW", "is_withdraw"), ("DEPOSIT", "is_deposit")]],
-        _clip(F.datediff(F.col("load_dt"), op_day), 30).alias("lag_days"),
-        _clip(F.datediff(F.col("valid_to"), op_day)).alias("contract_days_left"),
-        _clip(F.datediff(F.col("passport_valid_to"), F.lit(day))).alias("passport_days_left"),
-        F.col("first_listed").isNotNull().cast("double").alias("listed"),
-        F.col("account_num").isNull().cast("double").alias("no_account"),
-        F.col("client_id").isNull().cast("double").alias("no_client"),
-        F.coalesce(F.datediff(F.lit(day), F.col("date_of_birth")) / F.lit(365.25), F.lit(40.0)).alias("client_age"),
-        F.coalesce("card_volume", F.lit(0.0)).alias("card_volume"),
-        F.coalesce("card_reject_share", F.lit(0.0)).alias("card_reject_share"),
-        F.coalesce("terminal_volume", F.lit(0.0)).alias("terminal_volume"),
-        F.coalesce("terminal_reject_share", F.lit(0.0)).alias("terminal_reject_share"))
+        _size(F.datediff(F.col("load_dt"), F.to_date("trans_date"))).alias("lag_size"),
+        missing("account_num").alias("no_account"), missing("client_id").alias("no_client"),
+        F.coalesce(age, F.lit(0.0)).alias("client_age"), missing("date_of_birth").alias("no_age"), *history,
+        *[(F.coalesce(F.col(f"{who}_volume"), F.lit(0.0)) == 0).cast("double").alias(f"{who}_unknown") for who in ("card", "terminal")])
 
 
 def train_and_score(features: DataFrame, holdout_from: dt.date) -> DataFrame:
