@@ -188,11 +188,12 @@ def _compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 def near_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (text_key, center) between different texts of ``texts`` that are near-identical.
 
-    The texts of a bucket (one sketch value) elect a center, which meets the whole bucket: the text that meets most
-    others over all its buckets, since the original of many copies is closer to them than they are to each other. Those that are still in no
-    group with a center elect more of them, ``MORE`` times as many in each pass, until every group in the bucket had
-    one. So strangers in a bucket are all compared in a few passes, near copies with few of their texts. Texts that
-    are linked through others are not compared again.
+    The texts of a bucket (one sketch value) elect a center: the text that meets most others over all its buckets,
+    since the original of many copies is closer to them than they are to each other. The center meets every group of
+    linked texts that has a text in the bucket, once, however many buckets they share. Groups without a center then
+    elect more of them, ``MORE`` times as many in each pass, until every group in the bucket had one. So strangers in
+    a bucket are all compared in a few passes, near copies with few of their texts. Texts that are linked through
+    others are not compared again.
     """
     entries = texts.select("text_key", F.posexplode("sketches").alias("sketch", "value")).select(
         F.xxhash64("sketch", "value").alias("bucket"), "text_key")
@@ -200,31 +201,34 @@ def near_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     met = written(entries.join(shared, "bucket"), "near-entries")
     company = met.groupBy("text_key").agg(F.sum("n").alias("company"))
     looks = texts.join(company, "text_key").select("text_key", F.struct("company", "look.words", "look.odd").alias("look"))
-    members = written(met.join(looks, "text_key").select(
-        "bucket", "text_key", "look", F.col("text_key").alias("root"), F.lit(False).alias("elected")), "near-members")
-    shingles = _shingle_table(docs, texts.join(members.select("text_key").distinct(), "text_key", "left_semi").select("doc_id"))
+    looks = written(looks.withColumn("root", F.col("text_key")), "near-looks")
+    members = written(met.select("bucket", "text_key").join(looks, "text_key").withColumns({"alone": F.lit(True), "elected": F.lit(False)}), "near-members")
+    shingles = _shingle_table(docs, texts.join(looks, "text_key", "left_semi").select("doc_id"))
     links = texts.sparkSession.createDataFrame([], "text_key binary, center binary")
     met, cells = links, 1
     while True:
-        waiting = members.groupBy("bucket", "root").agg(F.max("elected").alias("served"), F.max(F.struct(
-            "look.company", "text_key", "look", "root")).alias("first")).where("not served")
+        present = members.groupBy("bucket", "root").agg(F.max("elected").alias("served"), F.min("alone").alias("alone"), F.max(
+            F.struct("look.company", "text_key", "look", "root")).alias("first"))
+        waiting = present.where("not served")
         cell = F.pmod(F.xxhash64("root", F.lit(cells)), F.lit(cells))
         centers = written(waiting.groupBy("bucket", cell.alias("cell")).agg(F.max("first").alias("first")).select(
             "bucket", F.col("first.text_key").alias("center"), F.col("first.look").alias("center_look"),
             F.col("first.root").alias("center_root")), "near-centers")
         if centers.isEmpty():
             return links
-        pairs = members.join(centers, "bucket").where(
-            (F.col("root") != F.col("center_root")) & may_be_similar("look", "center_look")).select(
+        touched = present.join(centers, "bucket").where((F.col("root") != F.col("center_root")) & (
+            ~F.col("alone") | may_be_similar("first.look", "center_look"))).select("root", "center", "center_look").distinct()
+        pairs = looks.join(touched, "root").where(may_be_similar("look", "center_look")).select(
             F.greatest("text_key", "center").alias("text_key"), F.least("text_key", "center").alias("center")).distinct()
         compared = _compared(written(pairs.join(met, ["text_key", "center"], "left_anti"), "near-pairs"), shingles)
         met = met.unionAll(compared.select("text_key", "center"))
         links = links.unionAll(compared.where("similar").select("text_key", "center"))
-        groups = linked_groups(links.select(F.col("text_key").alias("a"), F.col("center").alias("b")))
+        groups = linked_groups(links.select(F.col("text_key").alias("a"), F.col("center").alias("b"))).withColumnRenamed("node", "text_key")
+        looks = written(looks.drop("root").join(groups, "text_key", "left").select(
+            "text_key", "look", F.coalesce("root", "text_key").alias("root")), "near-looks")
         chosen = centers.select("bucket", F.col("center").alias("text_key"), F.lit(True).alias("now"))
-        members = written(members.drop("root").join(groups.withColumnRenamed("node", "text_key"), "text_key", "left").join(
-            chosen, ["bucket", "text_key"], "left").select(
-            "bucket", "text_key", "look", F.coalesce("root", "text_key").alias("root"),
+        members = written(members.drop("root").join(groups, "text_key", "left").join(chosen, ["bucket", "text_key"], "left").select(
+            "bucket", "text_key", "look", F.coalesce("root", "text_key").alias("root"), F.col("root").isNull().alias("alone"),
             (F.col("elected") | F.col("now").isNotNull()).alias("elected")), "near-members")
         cells *= MORE
 
