@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.groups import linked_groups
 from nightledger.llm.shingles import SHINGLE, labelled_shingles, mixed, text_groups, word_hashes
-from nightledger.llm.tables import written
+from nightledger.llm.tables import rewritten, written
 
 # At a similarity of 0.8 the shared words may lie in runs of five, each with three of the short shingles. Then the
 # texts have a third of their short shingles in common, and share one of the sketches with 99.6 % probability.
@@ -224,10 +224,10 @@ def near_links(docs: DataFrame, texts: DataFrame) -> DataFrame:
         met = met.unionAll(compared.select("text_key", "center"))
         links = links.unionAll(compared.where("similar").select("text_key", "center"))
         groups = linked_groups(links.select(F.col("text_key").alias("a"), F.col("center").alias("b"))).withColumnRenamed("node", "text_key")
-        looks = written(looks.drop("root").join(groups, "text_key", "left").select(
+        looks = rewritten(looks, looks.drop("root").join(groups, "text_key", "left").select(
             "text_key", "look", F.coalesce("root", "text_key").alias("root")), "near-looks")
         chosen = centers.select("bucket", F.col("center").alias("text_key"), F.lit(True).alias("now"))
-        members = written(members.drop("root").join(groups, "text_key", "left").join(chosen, ["bucket", "text_key"], "left").select(
+        members = rewritten(members, members.drop("root").join(groups, "text_key", "left").join(chosen, ["bucket", "text_key"], "left").select(
             "bucket", "text_key", "look", F.coalesce("root", "text_key").alias("root"), F.col("root").isNull().alias("alone"),
             (F.col("elected") | F.col("now").isNotNull()).alias("elected")), "near-members")
         cells *= MORE

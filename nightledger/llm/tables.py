@@ -36,9 +36,22 @@ def settled(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> D
     finally:
         _made.reset(token)
     found = written(found, name)
-    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for path in map(paths, made):
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    for path in made:
+        _remove(spark, path)
+    return found
+
+
+def _remove(spark: SparkSession, made: str) -> None:
+    """Remove a folder that this run has made."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def rewritten(old: DataFrame, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df``, made from ``old``, then remove ``old``: a table that ``written`` returned and nothing else will read."""
+    found = written(df, name)
+    for folder in {file.rpartition("/")[0] for file in old.inputFiles()}:
+        _remove(df.sparkSession, folder)
     return found
 
 

@@ -50,7 +50,7 @@ class ChunkEncoder:
     bounds the characters held; when they are used up, the older half is forgotten.
     """
 
-    def __init__(self, spec: str, remember: int = 14_000_000):
+    def __init__(self, spec: str, remember: int = 8_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         parsed = json.loads(spec)
@@ -118,7 +118,7 @@ def worker_encoder(spec: str) -> ChunkEncoder:
 class ChunkCounter(ChunkEncoder):
     """Token counts instead of ids. ``frequent`` holds lengths known beforehand; they are never forgotten."""
 
-    def __init__(self, spec: str, frequent: dict[str, int] | None = None, remember: int = 14_000_000):
+    def __init__(self, spec: str, frequent: dict[str, int] | None = None, remember: int = 8_000_000):
         super().__init__(spec, remember)
         self.frequent = frequent or {}
 
