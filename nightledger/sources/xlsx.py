@@ -1,7 +1,9 @@
 """Workbook sheets (XLSX) read as a Spark job: one task parses whole workbooks.
 
 A workbook is a zip of XML parts and cannot be split, so the job scales with
-the number of workbooks. Only what the daily feeds need is understood: a
+the number of workbooks. Rows are taken from the sheet one after the other and
+handed on in batches; besides them a task holds only the packed workbook and its
+table of shared strings, however many rows there are. Only what the daily feeds need is understood: a
 sheet found by name, shared and inline strings, skipped cells, numbers and
 date serials (day 0 is 1899-12-30, or 1904-01-01 for 1904-based workbooks).
 """
@@ -9,11 +11,12 @@ date serials (day 0 is 1899-12-30, or 1904-01-01 for 1904-based workbooks).
 from __future__ import annotations
 
 import datetime as dt
-import io
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -24,6 +27,7 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+ROWS_AT_ONCE = 10_000
 
 
 def _column_index(letters: str) -> int:
@@ -37,42 +41,56 @@ def _text(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
 
 
-def sheet_rows(content: bytes, sheet: str) -> tuple[list[list[str | None]], bool]:
-    """Rows of one named sheet as lists of cell text (numbers as written), and whether dates are 1904-based."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
-        pr = book.find("m:workbookPr", NS)
-        date1904 = pr is not None and pr.get("date1904") in ("1", "true")
-        rel_id = None
-        for s in book.iter(f"{{{NS['m']}}}sheet"):
-            if s.get("name") == sheet:
-                rel_id = s.get(f"{{{NS['r']}}}id")
-        if rel_id is None:
-            raise ValueError(f"workbook has no sheet named {sheet!r}")
-        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels.iter(f"{{{NS['p']}}}Relationship") if r.get("Id") == rel_id)
-        part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-                      .iter(f"{{{NS['m']}}}si")]
-        rows = []
-        for row in ElementTree.fromstring(z.read(part)).iter(f"{{{NS['m']}}}row"):
-            cells: dict[int, str | None] = {}
-            for i, c in enumerate(row.iter(f"{{{NS['m']}}}c")):
-                ref = CELL_REF.match(c.get("r") or "")
-                col = _column_index(ref.group(1)) if ref else i
-                kind = c.get("t")
-                v = c.find("m:v", NS)
-                if kind == "s":
-                    cells[col] = shared[int(v.text)] if v is not None else None
-                elif kind == "inlineStr":
-                    cells[col] = _text(c)
-                else:
-                    cells[col] = v.text if v is not None else None
-            width = max(cells) + 1 if cells else 0
-            rows.append([cells.get(i) for i in range(width)])
-        return rows, date1904
+def _elements(part: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
+    """The elements of one name in document order, each forgotten once the next is asked for."""
+    parents, wanted = [], f"{{{NS['m']}}}{name}"
+    for event, el in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start":
+            parents.append(el)
+            continue
+        parents.pop()
+        if el.tag == wanted:
+            yield el
+            parents[-1].clear()
+
+
+def _cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+    """A row's cell texts by position; skipped cells are None."""
+    cells: dict[int, str | None] = {}
+    for i, c in enumerate(row.iter(f"{{{NS['m']}}}c")):
+        ref = CELL_REF.match(c.get("r") or "")
+        col = _column_index(ref.group(1)) if ref else i
+        kind = c.get("t")
+        v = c.find("m:v", NS)
+        if kind == "s":
+            cells[col] = shared[int(v.text)] if v is not None else None
+        elif kind == "inlineStr":
+            cells[col] = _text(c)
+        else:
+            cells[col] = v.text if v is not None else None
+    return [cells.get(i) for i in range(max(cells, default=-1) + 1)]
+
+
+def sheet_rows(workbook: IO[bytes], sheet: str) -> tuple[Iterator[list[str | None]], bool]:
+    """Rows of one named sheet as lists of cell text (numbers as written), read as they are asked for, and whether dates are 1904-based."""
+    z = zipfile.ZipFile(workbook)
+    book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+    pr = book.find("m:workbookPr", NS)
+    date1904 = pr is not None and pr.get("date1904") in ("1", "true")
+    rel_id = None
+    for s in book.iter(f"{{{NS['m']}}}sheet"):
+        if s.get("name") == sheet:
+            rel_id = s.get(f"{{{NS['r']}}}id")
+    if rel_id is None:
+        raise ValueError(f"workbook has no sheet named {sheet!r}")
+    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.iter(f"{{{NS['p']}}}Relationship") if r.get("Id") == rel_id)
+    part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+    shared = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        with z.open("xl/sharedStrings.xml") as strings:
+            shared = [_text(si) for si in _elements(strings, "si")]
+    return (_cells(row, shared) for row in _elements(z.open(part), "row")), date1904
 
 
 def _as_date(text: str | None, date1904: bool) -> dt.date | None:
@@ -98,24 +116,21 @@ def read_sheet(spark: SparkSession, paths: str | list[str], sheet: str, columns:
     ``columns`` lists (name, kind) with kind ``"string"`` or ``"date"``. The
     result adds ``file_name``.
     """
-    names = [n for n, _ in columns]
     arrow_types = {"string": pa.string(), "date": pa.date32()}
     schema = pa.schema([(n, arrow_types[k]) for n, k in columns] + [("file_name", pa.string())])
 
+    def bound(row: list[str | None], date1904: bool) -> list:
+        values = row[:len(columns)] + [None] * (len(columns) - len(row))
+        return [_as_date(v, date1904) if kind == "date" else _as_text(v) for v, (_, kind) in zip(values, columns)]
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                rows, date1904 = sheet_rows(content, sheet)
-                out = {n: [] for n in names}
-                out["file_name"] = []
-                for row in rows[1:]:
-                    if not any(v not in (None, "") for v in row):
-                        continue
-                    for i, (name, kind) in enumerate(columns):
-                        raw = row[i] if i < len(row) else None
-                        out[name].append(_as_date(raw, date1904) if kind == "date" else _as_text(raw))
-                    out["file_name"].append(path.rsplit("/", 1)[-1])
-                yield pa.RecordBatch.from_pydict(out, schema=schema)
+            for path, content in zip(batch["path"], batch["content"]):
+                file_name = path.as_py().rsplit("/", 1)[-1]
+                rows, date1904 = sheet_rows(pa.BufferReader(content.as_buffer()), sheet)
+                filled = (row for row in islice(rows, 1, None) if any(v not in (None, "") for v in row))
+                while found := [[*bound(row, date1904), file_name] for row in islice(filled, ROWS_AT_ONCE)]:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), schema.types)], schema=schema)
 
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
     spark_schema = ", ".join(f"{n} {k}" for n, k in columns) + ", file_name string"

@@ -1,6 +1,7 @@
 """Text files, workbooks and JDBC extracts read into the staged columns."""
 
 import datetime as dt
+import tracemalloc
 import zipfile
 
 import pytest
@@ -31,13 +32,13 @@ SHEET = """<?xml version="1.0" encoding="UTF-8"?>
 </sheetData></worksheet>"""
 
 
-def workbook(path, sheet_name):
+def workbook(path, sheet_name, sheet=SHEET):
     # a made-up workbook for the test
-    with zipfile.ZipFile(path, "w") as z:
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("xl/workbook.xml", WORKBOOK.format(name=sheet_name))
         z.writestr("xl/_rels/workbook.xml.rels", RELS)
         z.writestr("xl/sharedStrings.xml", SHARED)
-        z.writestr("xl/worksheets/sheet1.xml", SHEET)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
         z.writestr("xl/worksheets/sheet2.xml", SHEET.replace("44256", "1"))
 
 
@@ -52,6 +53,22 @@ def test_workbook_sheet(spark, tmp_path):
         (dt.date(2021, 3, 3), "Петров", "passport_blacklist_01032021.xlsx")]
 
 
+def test_memory_stays_flat_over_a_long_sheet(tmp_path):
+    # made-up sheets of 2,000 and 40,000 rows
+    head, tail = SHEET.split("<row", 1)[0], "</sheetData></worksheet>"
+    peaks = []
+    for n in (2_000, 40_000):
+        path = tmp_path / f"{n}.xlsx"
+        workbook(path, "terminals", head + "".join(f'<row r="{i}"><c r="B{i}"><v>{i}</v></c></row>' for i in range(1, n + 1)) + tail)
+        with open(path, "rb") as file:
+            tracemalloc.start()
+            rows, _ = xlsx.sheet_rows(file, "terminals")
+            assert sum(row == [None, str(i)] for i, row in enumerate(rows, 1)) == n
+            peaks.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_missing_sheet_fails(spark, tmp_path):
     workbook(tmp_path / "book.xlsx", "terminals")
     with pytest.raises(Exception, match="no sheet named"):
