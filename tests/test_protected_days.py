@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions import temporal
 from nightledger.functions.amounts import amount
+from nightledger.operators import facts
 from nightledger.plans import runs
 from nightledger.plans.warehouse import Warehouse
 from nightledger.sources import jdbc
@@ -16,7 +17,7 @@ from nightledger.streaming.transactions import hourly_counts, hourly_writer
 from tests.conftest import multiset
 
 
-def test_older_days_are_refused_and_a_stopped_rerun_leaves_the_day_open(spark, sf0001, tmp_path, monkeypatch):
+def test_older_days_are_refused_and_readers_see_the_old_day_until_a_rerun_is_done(spark, sf0001, tmp_path, monkeypatch):
     root, last = str(tmp_path / "warehouse"), dt.date(2025, 5, 4)
     runs.daily_warehouse_run(spark, sf0001, last, root=root)
     wh = Warehouse(spark, root)
@@ -26,16 +27,47 @@ def test_older_days_are_refused_and_a_stopped_rerun_leaves_the_day_open(spark, s
             run(spark, sf0001, dt.date(2025, 5, 2), root=root)
     assert before == (multiset(wh.fact_transactions().collect()), multiset(wh.report().collect()))
     for name in ("transactions", "terminals", "blacklist", "clients", "accounts", "cards"):
-        assert wh._exists(f"{root}/stg_{name}") and wh._exists(f"{root}/quarantine_{name}/load_dt={last}")
+        run = wh._published()[last]
+        assert wh._exists(f"{root}/stg_{name}/run={run}") and wh._exists(f"{root}/quarantine_{name}/run={run}/load_dt={last}")
+    feeds, seen = LandedFeeds(spark, sf0001), []
+    # made up: the day's file comes again with fewer lines
+    monkeypatch.setattr(feeds, "transactions", lambda day: LandedFeeds(spark, sf0001).transactions(day).limit(5))
+
+    def stop(self, day):
+        reader = Warehouse(spark, root)
+        seen.append((multiset(reader.fact_transactions().collect()), multiset(reader.report().collect())))
+        assert self.fact_transactions().count() < len(before[0])
+        raise KeyboardInterrupt
+
     with monkeypatch.context() as patch:
-        patch.setattr(Warehouse, "report_for", lambda self, day: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            wh.run_day(LandedFeeds(spark, sf0001), last, replace=True)
-    assert wh.finished_days()[-1] == dt.date(2025, 5, 3)
-    wh.run_day(LandedFeeds(spark, sf0001), last)
+        patch.setattr(Warehouse, "report_for", stop)
+        with pytest.raises(KeyboardInterrupt):
+            wh.run_day(feeds, last, replace=True)
+    assert seen == [before] and wh.finished_days()[-1] == last
+    assert before == (multiset(wh.fact_transactions().collect()), multiset(wh.report().collect()))
+    assert wh.run_day(feeds, last, replace=True).tx_loaded <= 5 and wh.fact_transactions().count() < len(before[0])
+    # ids that only the replaced run had loaded are free again
+    wh.run_day(LandedFeeds(spark, sf0001), last, replace=True)
     assert before == (multiset(wh.fact_transactions().collect()), multiset(wh.report().collect()))
 
 
+def test_new_ids_meet_the_loaded_ones_where_they_lie(spark, sf0001, tmp_path):
+    wh, first = Warehouse(spark, str(tmp_path / "it's a warehouse"), id_buckets=12), dt.date(2025, 5, 1)
+    wh.backfill(sf0001, first, first)
+    reopened = Warehouse(spark, wh.root, id_buckets=5)
+    loaded = reopened.loaded_ids(first)
+    assert multiset(loaded.collect()) == multiset(wh.fact_transactions().select("trans_id").distinct().collect())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unseen = facts.unseen_lines(spark.createDataFrame([("new",), (loaded.first()[0],)], "trans_id string"), loaded)
+        plan = unseen._jdf.queryExecution().executedPlan().toString()
+        assert [r.trans_id for r in unseen.collect()] == ["new"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
 def test_hours_stay_open_and_replays_count_once(spark, tmp_path):
     write, day = hourly_writer(str(tmp_path / "hourly")), dt.date(2025, 5, 2)
     lines = "terminal string, trans_date timestamp_ntz, amt decimal(8,3), load_dt date"
