@@ -2,7 +2,8 @@
 
 A busy card may hold a large share of all lines, so a card's operations are never gathered in one group. They
 are cut into hours, and each hour also receives the hour before it: a window over card and hour then sees
-everything that a rule looking back up to an hour can need.
+everything that a rule looking back up to an hour can need. A window that slides over the last minutes of an
+operation reads those minutes again for every operation, so the cities rule carries the last change of city forward instead.
 """
 
 from __future__ import annotations
@@ -30,9 +31,16 @@ def distant_cities(rows: DataFrame) -> DataFrame:
     ``rows`` has card_num, trans_date and city; a row that lacks one of them is neither returned nor compared.
     """
     known = rows.dropna(subset=["card_num", "trans_date", "city"])
-    seen = with_hour_before(known, "trans_date").withColumns(
-        {"_first": _back("min(city)", 60), "_last": _back("max(city)", 60)})
-    return seen.where(~F.col("_guest") & (F.col("_first") != F.col("_last"))).select(*rows.columns)
+    by_time = Window.partitionBy("card_num", "_hour").orderBy("trans_date")
+    at_once = by_time.rangeBetween(Window.currentRow, Window.currentRow)
+    placed = with_hour_before(known, "trans_date").withColumns(
+        {"_first": F.min("city").over(at_once), "_last": F.max("city").over(at_once)})
+    before = F.lag(F.struct("trans_date", "_first", "_last")).over(by_time)
+    # the city changes here; until it changes again, this is the last time at which the card was elsewhere
+    left = F.when((F.col("_before._first") != F.col("city")) | (F.col("_before._last") != F.col("city")), F.col("_before.trans_date"))
+    seen = placed.withColumn("_before", before).withColumn("_left", left).withColumn("_elsewhere", F.max("_left").over(by_time))
+    recent = F.coalesce(F.col("_elsewhere") >= F.col("trans_date") - F.expr("INTERVAL 60 MINUTES"), F.lit(False))
+    return seen.where(~F.col("_guest") & ((F.col("_first") != F.col("_last")) | recent)).select(*rows.columns)
 
 
 def guessed_amounts(rows: DataFrame) -> DataFrame:

@@ -59,6 +59,14 @@ def test_guessed_amounts(spark):
     assert multiset(card_series.guessed_amounts(spark.createDataFrame(rows, SCHEMA)).collect()) == multiset(want)
 
 
+def test_rules_on_a_busy_card_read_each_operation_once(spark):
+    rows = spark.createDataFrame([], SCHEMA)
+    for rule in (card_series.distant_cities,):
+        plan = rule(rows)._jdf.queryExecution().optimizedPlan().toString()
+        assert "specifiedwindowframe(RangeFrame" in plan or "specifiedwindowframe(RowFrame" in plan
+        assert "specifiedwindowframe(RangeFrame, -" not in plan
+
+
 def test_alert_history_equals_the_days_one_by_one(spark, sf0001):
     days = [DAY - dt.timedelta(days=n) for n in (2, 1, 0)]
     held = defaultdict(list)
