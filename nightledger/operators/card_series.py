@@ -2,13 +2,13 @@
 
 A busy card may hold a large share of all lines, so a card's operations are never gathered in one group. They
 are cut into hours, and each hour also receives the hour before it: a window over card and hour then sees
-everything that a rule looking back up to an hour can need. A window that slides over the last minutes of an
-operation reads those minutes again for every operation, so the cities rule carries the last change of city forward instead.
+everything that a rule looking back up to an hour can need. No window slides over the last minutes of an operation,
+because Spark would read those minutes again for every operation; each rule carries what it needs forward instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,12 +19,6 @@ def with_hour_before(rows: DataFrame, at: str) -> DataFrame:
         "_guest", F.col("_place") == 1).drop("_place")
 
 
-def _back(value: str, minutes: int) -> Column:
-    """``value`` over the card's operations at the same time or up to ``minutes`` earlier."""
-    return F.expr(f"{value} OVER (PARTITION BY card_num, _hour ORDER BY trans_date "
-                  f"RANGE BETWEEN INTERVAL '{minutes}' MINUTE PRECEDING AND CURRENT ROW)")
-
-
 def distant_cities(rows: DataFrame) -> DataFrame:
     """Rows whose card was used in another city at the same time or up to 60 minutes earlier.
 
@@ -55,11 +49,14 @@ def guessed_amounts(rows: DataFrame) -> DataFrame:
     order = Window.partitionBy("card_num", "_hour").orderBy(
         "trans_date", "trans_id", F.desc("amt"), F.asc_nulls_first("result"))
     attempt = F.coalesce((F.col("result") == "REJECT") & (F.col("amt") > F.lead("amt").over(order)), F.lit(False))
-    placed = with_hour_before(operations, "trans_date").withColumns(
-        {"_at": F.row_number().over(order), "_attempt": attempt})
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after_break = F.coalesce(F.max(F.when(~F.col("_attempt"), F.col("_at"))).over(before), F.lit(0)) + 1
-    counted = placed.withColumns({"_after_break": after_break, "_recent": _back("min(_at)", 20)})
-    return (counted.withColumn("n_attempts", (F.col("_at") - F.greatest("_after_break", "_recent")).cast("long"))
+    placed = with_hour_before(operations, "trans_date").withColumn("_attempt", attempt)
+    # a series is its attempts and the one operation that ends it
+    ended = F.count_if(~F.col("_attempt")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    follows = F.coalesce(F.lag("_attempt").over(order), F.lit(False))
+    series = placed.withColumns({"_series": ended - (~F.col("_attempt")).cast("int"), "_follows": follows}).where("_attempt OR _follows")
+    whole = Window.partitionBy("card_num", "_hour", "_series")
+    timed = series.withColumn("_end", F.max(F.when(~F.col("_attempt"), F.col("trans_date"))).over(whole))
+    recent = F.col("_attempt") & (F.col("trans_date") >= F.col("_end") - F.expr("INTERVAL 20 MINUTES"))
+    return (timed.withColumn("n_attempts", F.count_if(recent).over(whole))
             .where(~F.col("_guest") & (F.col("result") == "SUCCESS") & (F.col("n_attempts") >= 2))
             .select(*operations.columns, "n_attempts"))

@@ -61,7 +61,7 @@ def test_guessed_amounts(spark):
 
 def test_rules_on_a_busy_card_read_each_operation_once(spark):
     rows = spark.createDataFrame([], SCHEMA)
-    for rule in (card_series.distant_cities,):
+    for rule in (card_series.distant_cities, card_series.guessed_amounts):
         plan = rule(rows)._jdf.queryExecution().optimizedPlan().toString()
         assert "specifiedwindowframe(RangeFrame" in plan or "specifiedwindowframe(RowFrame" in plan
         assert "specifiedwindowframe(RangeFrame, -" not in plan
