@@ -23,7 +23,7 @@ from nightledger.operators import fraud
 from nightledger.plans.activity import is_reject
 from nightledger.plans.defaults import REPORT_DAY
 from nightledger.plans.replay import WarehouseReplay
-from nightledger.session import shared_dir
+from nightledger.session import new_work_dir, written_table
 
 HOLDOUT_FROM = dt.date(2025, 5, 22)
 HISTORY = ["volume", "reject_share", "flagged_share", "unknown"]
@@ -52,14 +52,22 @@ def earlier_history(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def risk_features(wh: WarehouseReplay, day: dt.date) -> DataFrame:
-    """One row per fact transaction through ``day`` with its features and label."""
+    """One row per fact transaction through ``day`` with its features and label.
+
+    The judged transactions are written once, with no more columns than the features need: they are read three times,
+    by the histories of cards and terminals and by the rows that these are joined to.
+    """
     flagged = lambda when: (fraud.passport_rule(when) | fraud.contract_rule()).cast("double")
-    rows = wh.enriched(day).withColumns({"label": flagged(day), "known": flagged(F.col("load_dt")),
-                                         "rejected": F.coalesce(is_reject(F.col("oper_result")).cast("double"), F.lit(0.0))})
     clients = wh.dimension("clients", day).select(F.col("client_id").alias("_cid"), "date_of_birth")
+    profiles = wh.profiles(day).join(clients, F.col("client_id") == F.col("_cid"), "left")
+    judged = fraud.enrich(wh.fact_transactions(day), profiles, wh.busy_cards).select(
+        "trans_id", "trans_date", "card_num", "terminal", "load_dt", "amt", "oper_type", "date_of_birth",
+        *[F.when(F.col(c).isNotNull(), F.lit(True)).alias(c) for c in ("account_num", "client_id")],
+        flagged(day).alias("label"), flagged(F.col("load_dt")).alias("known"),
+        F.coalesce(is_reject(F.col("oper_result")).cast("double"), F.lit(0.0)).alias("rejected"))
+    rows = written_table(judged, new_work_dir(wh.spark, "judged-transactions"))
     joined = (rows.join(earlier_history(rows, "card_num", "card"), ["card_num", "load_dt"], "left")
-              .join(earlier_history(rows, "terminal", "terminal"), ["terminal", "load_dt"], "left")
-              .join(clients, F.col("client_id") == F.col("_cid"), "left"))
+              .join(earlier_history(rows, "terminal", "terminal"), ["terminal", "load_dt"], "left"))
     missing = lambda c: F.col(c).isNull().cast("double")
     age = F.datediff(F.col("load_dt"), F.col("date_of_birth")) / F.lit(365.25)
     history = [F.coalesce(F.col(f"{who}_{what}"), F.lit(0.0)).cast("double").alias(f"{who}_{what}")
@@ -79,11 +87,10 @@ def risk_features(wh: WarehouseReplay, day: dt.date) -> DataFrame:
 def train_and_score(features: DataFrame, holdout_from: dt.date) -> DataFrame:
     """Fit on rows loaded before ``holdout_from``; return the later rows with their risk score.
 
-    The features are checkpointed once (to the shared folder), so the scaler,
+    The features are written once (to the shared folder, by column), so the scaler,
     the regression's passes and the scoring do not recompute the joins.
     """
-    shared_dir(features.sparkSession)
-    features = features.checkpoint()
+    features = written_table(features, new_work_dir(features.sparkSession, "risk-features"))
     train = features.where(F.col("load_dt") < F.lit(holdout_from))
     test = features.where(F.col("load_dt") >= F.lit(holdout_from))
     pipeline = Pipeline(stages=[

@@ -4,7 +4,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from pyspark.sql import functions as F
 
-from nightledger.plans.model import earlier_history, fraud_risk_model
+from nightledger.plans.defaults import REPORT_DAY
+from nightledger.plans.model import earlier_history, fraud_risk_model, risk_features
+from nightledger.plans.replay import WarehouseReplay
 
 
 def test_held_out_auc(spark, sf001):
@@ -20,3 +22,9 @@ def test_history_holds_earlier_load_days_only(spark):
                                  "card string, load_dt int, rejected double, known double")
     found = {r.load_dt: tuple(r)[2:] for r in earlier_history(rows, "card", "c").withColumn("c_volume", F.round(F.expm1("c_volume"))).collect()}
     assert found == {1: (0.0, 0.0, 0.0), 2: (2.0, 0.5, 0.0), 5: (3.0, 1 / 3, 1 / 3)}
+
+
+def test_features_come_from_transactions_judged_once(spark, sf0001):
+    features = risk_features(WarehouseReplay(spark, sf0001), REPORT_DAY)
+    assert features.count() == WarehouseReplay(spark, sf0001).fact_transactions(REPORT_DAY).count()
+    assert not [path for path in features.inputFiles() if "card_transactions" in path]
