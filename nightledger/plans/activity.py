@@ -70,8 +70,14 @@ def late_transaction_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def resent_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Transaction ids sent in two or more files, with how many versions of them were sent."""
-    lines = WarehouseReplay(spark, source_dir).valid_lines
+    """Transaction ids sent in two or more files, with how many versions of them were sent.
+
+    Few ids are. They are found first, so that only their lines are compared version by version.
+    """
+    every = WarehouseReplay(spark, source_dir).valid_lines
+    resent = (every.groupBy("trans_id").agg(F.min("file_name").alias("_first"), F.max("file_name").alias("_last"))
+              .where(F.col("_first") < F.col("_last")).select("trans_id"))
+    lines = every.join(resent, "trans_id", "left_semi")
     version = F.struct("trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal")
     return (lines.groupBy("trans_id").agg(
                 F.min("file_dt").alias("first_file_dt"), F.count_distinct("file_name").alias("n_files"),

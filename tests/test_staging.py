@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from nightledger.operators import staging
+from nightledger.plans.activity import resent_id_conflicts
 
 TX = "trans_id string, trans_date string, amt string, card_num string, oper_type string, oper_result string, " \
      "terminal string, file_name string"
@@ -118,3 +119,13 @@ def test_extract_keys(spark):
     problems = sorted((r.key_value or "", r.problem, r.n_rows)
                       for r in staging.extract_key_problems(conformed, "accounts").collect())
     assert problems == [("", "null", 1), ("A2", "conflict", 2)]
+
+
+def test_only_resent_ids_are_compared_by_version(spark, tmp_path):
+    other = "transactions_16052025.txt"
+    rows = [line("1"), line("1", file=other), line("1", amt="2,00", file=other), line("2"), line("2"), line("3", file=other)]
+    spark.createDataFrame(rows, TX).write.parquet(f"{tmp_path}/card_transactions.parquet")
+    found = resent_id_conflicts(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [("1", dt.date(2025, 5, 15), 2, 3, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("Expand"):]
