@@ -5,7 +5,7 @@ import re
 
 from nightledger.operators import facts
 from nightledger.plans import activity, fraud, loads, staging
-from nightledger.plans.warehouse import Warehouse
+from nightledger.plans.warehouse import Warehouse, in_buckets
 from tests.conftest import multiset
 
 BANNED = ["CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -44,6 +44,19 @@ def test_written_report_scans_the_fact_once(spark, sf0001, tmp_path):
     assert text.count("Scan parquet") >= 4 and len(fact_scans) == 1
 
 
+def test_each_line_is_read_and_moved_once_to_find_its_first_file(spark, sf0001):
+    text = plan(loads.load_fact_transactions(spark, sf0001))
+    assert text.count("Scan parquet") == 1 and text.count("Exchange hashpartitioning") == 1
+
+
+def test_ids_move_once_into_their_buckets(spark):
+    ids = spark.createDataFrame([("1", "a"), ("1", "a"), ("1", "b"), ("2", "a")], "trans_id string, loaded_by string")
+    kept = in_buckets(ids, 3)
+    assert plan(kept).count("Exchange hashpartitioning") == 1
+    assert multiset(kept.collect()) == [("1", "a"), ("1", "b"), ("2", "a")]
+    assert kept.rdd.getNumPartitions() == 3
+
+
 def test_null_aware_anti_join(spark):
     batch = spark.createDataFrame([("1",), ("2",), (None,)], "trans_id string")
     fact = spark.createDataFrame([("1",), (None,)], "trans_id string")
