@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nightledger.operators import facts, history, staging
 from nightledger.plans.warehouse import FACT_TX_SCHEMA
 from nightledger.schemas import RAW_TRANSACTION_COLUMNS
+from nightledger.sources.feeds import feed_date
 from nightledger.streaming.storage import overwrite_partitions, read_or_empty
 
 RAW_LINES = T.StructType([T.StructField(c, T.StringType()) for c in RAW_TRANSACTION_COLUMNS + ["file_name"]])
@@ -35,22 +36,21 @@ def load_batch(spark: SparkSession, lines: DataFrame, fact_dir: str, quarantine_
     date; replaying a batch therefore computes the same rows and replaces
     the same partitions.
     """
-    checked = staging.check_transaction_lines(lines).persist()
-    try:
-        dates = sorted(r.file_dt for r in checked.select("file_dt").distinct().collect() if r.file_dt)
-        if not dates:
-            return
-        overwrite_partitions(staging.quarantined_transaction_lines(checked).withColumnRenamed("file_dt", "load_dt"),
-                             quarantine_dir, "load_dt")
-        before = read_or_empty(spark, fact_dir, FACT_TX_SCHEMA).where(F.col("load_dt") < F.lit(dates[0]))
-        batch = facts.first_file_lines(staging.valid_transaction_lines(checked))
-        new = facts.unseen_lines(batch, before).select(*facts.FACT_COLUMNS, F.col("file_dt").alias("load_dt"))
-        overwrite_partitions(new, fact_dir, "load_dt")
-        if on_loaded is not None:
-            loaded = read_or_empty(spark, fact_dir, FACT_TX_SCHEMA).where(F.col("load_dt").isin(*dates))
-            on_loaded(loaded, dates)
-    finally:
-        checked.unpersist()
+    # the lines are read twice rather than kept: a batch of large files would fill the executors' memory
+    dates = sorted(r.file_dt for r in lines.select("file_name").distinct()
+                   .select(feed_date(F.col("file_name"), "transactions").alias("file_dt")).distinct().collect() if r.file_dt)
+    if not dates:
+        return
+    checked = staging.check_transaction_lines(lines)
+    overwrite_partitions(staging.quarantined_transaction_lines(checked).withColumnRenamed("file_dt", "load_dt"),
+                         quarantine_dir, "load_dt")
+    before = read_or_empty(spark, fact_dir, FACT_TX_SCHEMA).where(F.col("load_dt") < F.lit(dates[0]))
+    batch = facts.first_file_lines(staging.valid_transaction_lines(checked))
+    new = facts.unseen_lines(batch, before).select(*facts.FACT_COLUMNS, F.col("file_dt").alias("load_dt"))
+    overwrite_partitions(new, fact_dir, "load_dt")
+    if on_loaded is not None:
+        loaded = read_or_empty(spark, fact_dir, FACT_TX_SCHEMA).where(F.col("load_dt").isin(*dates))
+        on_loaded(loaded, dates)
 
 
 def load_transactions_stream(spark: SparkSession, landing_dir: str, fact_dir: str, quarantine_dir: str,

@@ -57,3 +57,11 @@ def test_restart_resumes_and_replays_change_nothing(spark, tmp_path):
     assert multiset(read_or_empty(spark, fact, FACT_TX_SCHEMA).collect()) == multiset(want.collect())
     bad = spark.read.parquet(quarantine).collect()
     assert [(r.trans_id, r.failed_column) for r in bad] == [("3", "amt")]
+
+
+def test_a_batch_is_not_kept_in_memory(spark, tmp_path):
+    kept = spark.sparkContext._jsc.getPersistentRDDs
+    before, seen = set(kept().keySet()), []
+    stx.load_batch(spark, spark.createDataFrame(FILES[0], SCHEMA), f"{tmp_path}/fact", f"{tmp_path}/quarantine",
+                   on_loaded=lambda loaded, dates: seen.append((set(kept().keySet()) - before, loaded.count(), dates)))
+    assert seen == [(set(), 3, [dt.date(2025, 5, 1)])]
