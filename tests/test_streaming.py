@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from nightledger.operators import facts, staging
+from nightledger.operators import facts, history, staging
+from nightledger.plans.replay import WarehouseReplay
 from nightledger.plans.warehouse import FACT_TX_SCHEMA
 from nightledger.streaming import transactions as stx
 from nightledger.streaming.storage import read_or_empty
@@ -65,3 +66,15 @@ def test_a_batch_is_not_kept_in_memory(spark, tmp_path):
     stx.load_batch(spark, spark.createDataFrame(FILES[0], SCHEMA), f"{tmp_path}/fact", f"{tmp_path}/quarantine",
                    on_loaded=lambda loaded, dates: seen.append((set(kept().keySet()) - before, loaded.count(), dates)))
     assert seen == [(set(), 3, [dt.date(2025, 5, 1)])]
+
+
+def test_inputs_kept_for_all_batches_judge_each_day_as_its_own(spark, sf0001, tmp_path):
+    wh = WarehouseReplay(spark, sf0001)
+    kept, fact = wh.kept_judging_inputs(str(tmp_path)), wh.fact_transactions(dt.date(2025, 5, 29))
+    assert kept(dt.date(2025, 5, 2))[0] is kept(dt.date(2025, 5, 29))[0]
+    for day in (dt.date(2025, 5, 2), dt.date(2025, 5, 20), dt.date(2025, 5, 29)):
+        loaded = fact.where(F.col("load_dt") == F.lit(day))
+        got, want = (history.judge_as_of_load(loaded, *inputs(day)).select("trans_id", "passport_num", "_codes").collect()
+                     for inputs in (kept, wh.judging_inputs))
+        assert any(row["_codes"] for row in want)
+        assert sorted(map(str, got)) == sorted(map(str, want))
