@@ -92,7 +92,7 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
         encoder = worker_encoder(spec.value)
         end = encoder.value([end_id])
         for batch in batches:
-            ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
+            ids = [x + end for x in encoder.encode(batch["text"])]
             counts = pa.array([len(x) // len(end) for x in ids], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array([0] * len(ids), pa.int64()), counts, batch["source"],

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ def frequent_lengths(spec: str) -> dict[str, int]:
     encoder = ChunkEncoder(spec)
     ids = json.loads(spec)["model"]["vocab"].values()
     words = {encoder.tokenizer.decode([i], skip_special_tokens=False) for i in ids}
-    chunks = [w for w in words if w and encoder.chunks(w) == [w] and w not in encoder.whole]
+    words = [w for w in words if w and w not in encoder.whole]
+    _, bounds = encoder.chunks(pa.array(words, pa.large_string()))
+    chunks = [w for w, n in zip(words, np.diff(bounds)) if n == 1]
     coded = encoder.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
     return {chunk: len(c.ids) for chunk, c in zip(chunks, coded)}
 
@@ -40,7 +43,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
     def count(batches):
         counter = ChunkCounter(*shared.value)
         for batch in batches:
-            counts = counter.encode(batch["text"].to_pylist())
+            counts = counter.encode(batch["text"])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(counts, pa.int64())],
                                              names=["doc_id", "n_bytes", "n_tokens"])
 

@@ -50,7 +50,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
         encoder = worker_encoder(spec.value)
         end = encoder.value([end_id])
         for batch in batches:
-            ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
+            ids = [x + end for x in encoder.encode(batch["text"])]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array([len(x) // encoder.dtype.itemsize for x in ids], pa.int64()),
                  pa.array([zlib.crc32(x) for x in ids], pa.int64()), pa.array(ids, pa.binary())],

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from nightledger.llm import packing, token_counts, token_files
@@ -33,6 +34,16 @@ def test_chunks_give_the_ids_of_whole_texts(name):
         assert got == whole_ids(name, texts[begin:begin + 500])
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_arrow_arrays_are_encoded_as_they_are(name):
+    texts = ["left out", None, "", "ends in white \n ", " ", "a\n\nb", "x" * 500, "one, two. three", "\n"]
+    encoder = ChunkEncoder(read_spec(path(name)))
+    for _ in range(2):
+        got = encoder.encode(pa.array(texts).slice(1))
+        assert [np.frombuffer(x, encoder.dtype).tolist() for x in got] == whole_ids(name, texts[1:])
+    assert encoder.encode(pa.array([], pa.string())) == []
+
+
 def test_counts_equal_the_librarys(documents):
     rows = ODD_ROWS + ODD_ROWS[:3]
     got = sorted((str(r["doc_id"]), r["n_bytes"], r["n_tokens"], r["over_limit"])
